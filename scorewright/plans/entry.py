@@ -148,19 +148,29 @@ _PASSENGER_SUM = """(
   WHERE m.project_id = '{project}' AND m.model_id = '{model}' AND m.class_label = '{label}'
 )"""
 
-PASSENGER_SCORES_SQL = f"""
-SELECT p.PASSENGERID,
-       1e0 / (1e0 + exp(-{_PASSENGER_SUM.format(project='voyage_outcome', model='m202503', label='1')}))
-         AS target_1_PREDICTION
-FROM passenger_features p
-"""
 
-STORED_MODEL_SCORES_SQL = f"""
-SELECT p.*,
-       1e0 / (1e0 + exp(-{_PASSENGER_SUM.format(project='voyage_outcome', model='m202509', label='1')}))
-         AS target_1_PREDICTION
-FROM passenger_features p
-"""
+def _logistic_sql(columns: str, model_id: str, source: str = "passenger_features") -> str:
+    linear = _PASSENGER_SUM.format(project="voyage_outcome", model=model_id, label="1")
+    return f"SELECT {columns}, 1e0 / (1e0 + exp(-{linear})) AS target_1_PREDICTION FROM {source} p"
+
+
+# Key and outcome probability of every passenger row (model voyage_outcome/m202503).
+PASSENGER_SCORES_SQL = _logistic_sql("p.PASSENGERID", "m202503")
+# Every passenger column plus the outcome probability.
+MODEL_SCORE_SQL = _logistic_sql("p.*", "m202503")
+# Every passenger column plus the probability under model version m202509.
+STORED_MODEL_SCORES_SQL = _logistic_sql("p.*", "m202509")
+# Scores of first-class passengers only.
+FIRST_CLASS_SCORES_SQL = _logistic_sql(
+    "p.PASSENGERID", "m202503", "(SELECT * FROM passenger_features WHERE PCLASS = 1)"
+)
+# Scores of the latest loaded row of each passenger (null keys form one group).
+LATEST_ROW_SCORES_SQL = _logistic_sql(
+    "p.PASSENGERID",
+    "m202503",
+    "(SELECT * FROM passenger_features QUALIFY row_number() OVER "
+    "(PARTITION BY PASSENGERID ORDER BY LOADED_AT DESC) = 1)",
+)
 
 MULTICLASS_SCORES_SQL = f"""
 WITH s AS (
@@ -234,6 +244,7 @@ def fitted_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ sources
 
+# Results of the stored source queries, as DuckDB computes them.
 SECOND_HALF_SQL = "SELECT * FROM passenger_features WHERE BOOKED_AT >= TIMESTAMP '2025-07-01 00:00:00'"
 HOT_AGENT_SQL = "SELECT * FROM passenger_features WHERE BOOKING_AGENT = 'AGX00001'"
 ALL_PASSENGERS_SQL = "SELECT * FROM passenger_features"
@@ -393,6 +404,29 @@ def latest_row_scoring(spark: SparkSession, data_dir: str, query_id: int = 5) ->
     return filtered_query_scoring(spark, data_dir, query_id)
 
 
+SETTINGS_REPORT_SQL = """
+WITH v AS (
+  SELECT run_id, CASE WHEN json_valid(settings) THEN settings END AS js FROM run_requests),
+r AS (
+  SELECT run_id, js, coalesce(json_type(js) = 'OBJECT', false) AS ok FROM v),
+k AS (
+  SELECT run_id, ok, CASE WHEN ok THEN js END AS js,
+         CASE WHEN ok THEN json_extract_string(js, '$.output_type') END AS output_type
+  FROM r)
+SELECT run_id, ok AS parse_ok,
+       output_type,
+       CASE WHEN NOT ok THEN NULL
+            WHEN output_type = 's3' THEN 'csv' WHEN output_type = 'table' THEN 'table'
+            ELSE 'none' END AS sink,
+       CASE WHEN ok THEN list_sort(list_filter(
+         ['model_root', 'project_id', 'model_id', 'query_file', 'output_type']
+           || CASE WHEN output_type = 's3' THEN ['output_location']
+                   WHEN output_type = 'table' THEN ['output_table'] ELSE [] END,
+         lambda x: json_extract_string(js, '$.' || x) IS NULL)) END AS missing_keys
+FROM k
+"""
+
+
 def run_settings_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every request's settings: sink and missing required keys."""
     return settings_report(table(spark, data_dir, "run_requests"))
