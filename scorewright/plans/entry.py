@@ -19,6 +19,7 @@ what the matching job returns; the tests compare the two.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,19 +227,28 @@ def model_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_check(spark, table(spark, data_dir, "model_terms"), source.columns)
 
 
-def fitted_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a classifier on labeled passengers, save it, reload it, score everyone."""
-    passengers = table(spark, data_dir, "passenger_features")
+# Features of the fitted outcome classifier.
+OUTCOME_NUMERIC = ("PCLASS", "AGE", "FARE", "PARTY_SIZE", "DEPENDENTS")
+OUTCOME_CATEGORICAL = ("GENDER", "EMBARK_PORT")
+
+
+def fitted_outcome_model(spark: SparkSession, passengers: DataFrame) -> PipelineModel:
+    """Fit the outcome classifier on labeled passengers, save it and return the reloaded copy."""
     fitted = fit_classifier(
         passengers,
         label=F.col("OUTCOME") == F.lit(1),
-        numeric=["PCLASS", "AGE", "FARE", "PARTY_SIZE", "DEPENDENTS"],
-        categorical=["GENDER", "EMBARK_PORT"],
+        numeric=OUTCOME_NUMERIC,
+        categorical=OUTCOME_CATEGORICAL,
     )
-    ws = new_workspace(spark, "fitted_model")
-    store = SavedModelStore(ws.path("/models"))
+    store = SavedModelStore(new_workspace(spark, "fitted_model").path("/models"))
     store.save(fitted, "voyage_outcome", "fitted")
-    reloaded = store.load("voyage_outcome", "fitted")
+    return store.load("voyage_outcome", "fitted")
+
+
+def fitted_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a classifier on labeled passengers, save it, reload it, score everyone."""
+    passengers = table(spark, data_dir, "passenger_features")
+    reloaded = fitted_outcome_model(spark, passengers)
     return select_scores(score(passengers, reloaded), [KEY], [SCORE])
 
 
