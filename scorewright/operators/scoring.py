@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.coefficients import MissingFeatureError, resolve_features
+from scorewright.functions.literals import literal_rows
 from scorewright.operators.models import (
     DEFAULT_PATTERN,
     CoefficientModel,
@@ -112,7 +113,7 @@ def feature_check(spark: SparkSession, terms: DataFrame, columns: Sequence[str])
     for c in columns:
         by_lower.setdefault(c.lower(), c)
     # The schema of one table: its size is bounded by the column count.
-    names = spark.createDataFrame([(k, v) for k, v in by_lower.items()], "lower_name string, column_name string")
+    names = literal_rows(spark, list(by_lower.items()), "lower_name string, column_name string")
     model_terms = (
         terms.where(F.col("term") != F.lit("(intercept)"))
         .select("project_id", "model_id", "term")

@@ -28,6 +28,7 @@ from scorewright.operators.models import SavedModelStore, TermTableStore
 from scorewright.operators.results import cached, preview, top_rows
 from scorewright.operators.scoring import feature_check, score, select_scores
 from scorewright.operators.sinks import read_csv, write_counted, write_csv, write_table
+from scorewright.functions.literals import literal_rows
 from scorewright.functions.sqltext import query_checks
 from scorewright.plans.job import JobEnvironment, JobSpec, run_interactive, run_job
 from scorewright.plans.replay import replay_requests, settings_report
@@ -362,7 +363,7 @@ def written_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of score rows handed to the writer of a table sink."""
     ws = new_workspace(spark, "written_count")
     n = write_counted(scores(spark, data_dir), lambda df: write_table(df, ws.table("passenger_scores")))
-    return spark.createDataFrame([(n,)], "written_count bigint")
+    return literal_rows(spark, [(n,)], "written_count bigint")
 
 
 def score_csv_readback(spark: SparkSession, data_dir: str, min_files: int = 4) -> DataFrame:
