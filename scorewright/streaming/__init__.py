@@ -1 +1,5 @@
-"""Scoring applied to a stream of feature files (see ``scoring_stream``)."""
+"""Incremental scoring of feature files as they arrive (same plan as the batch job)."""
+
+from scorewright.streaming.scoring_stream import scored_stream, start_csv_scoring
+
+__all__ = ["scored_stream", "start_csv_scoring"]
