@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from scorewright.operators.fitted import fit_classifier
 from scorewright.operators.models import SavedModelStore, TermTableStore
+from scorewright.operators.monitoring import calibration, score_changes
 from scorewright.operators.results import cached, preview, top_rows
 from scorewright.operators.scoring import feature_check, score, select_scores
 from scorewright.operators.sinks import read_csv, write_counted, write_csv, write_table
@@ -449,3 +450,46 @@ def run_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     register_sources(spark, data_dir)
     with ws.current(spark):
         return replay_requests(spark, table(spark, data_dir, "run_requests"), environment(spark, data_dir, ws))
+
+
+# ------------------------------------------------------------ monitoring
+
+# Per passenger key: rows and mean score before (prior_scores) and now, and the change.
+SCORE_CHANGES_SQL = f"""
+WITH cur AS ({PASSENGER_SCORES_SQL}),
+b AS (SELECT PASSENGERID, count(*) AS previous_rows, avg(target_1_PREDICTION) AS previous_mean
+      FROM prior_scores GROUP BY PASSENGERID),
+a AS (SELECT PASSENGERID, count(*) AS current_rows, avg(target_1_PREDICTION) AS current_mean
+      FROM cur GROUP BY PASSENGERID)
+SELECT coalesce(b.PASSENGERID, a.PASSENGERID) AS PASSENGERID,
+       coalesce(previous_rows, 0) AS previous_rows,
+       coalesce(current_rows, 0) AS current_rows,
+       previous_mean, current_mean, current_mean - previous_mean AS delta,
+       CASE WHEN previous_rows IS NULL THEN 'new'
+            WHEN current_rows IS NULL THEN 'removed'
+            WHEN abs(current_mean - previous_mean) > 0 THEN 'changed'
+            ELSE 'unchanged' END AS status
+FROM b FULL OUTER JOIN a ON b.PASSENGERID IS NOT DISTINCT FROM a.PASSENGERID
+"""
+
+# Mean predicted probability against the observed outcome rate per tenth of the score range.
+SCORE_CALIBRATION_SQL = f"""
+WITH s AS ({MODEL_SCORE_SQL}),
+l AS (SELECT CAST(least(floor(target_1_PREDICTION * 10), 9) AS INTEGER) AS bin,
+             target_1_PREDICTION AS p, CAST(OUTCOME = 1 AS DOUBLE) AS y
+      FROM s WHERE OUTCOME IS NOT NULL)
+SELECT bin, bin / 10e0 AS lower, (bin + 1) / 10e0 AS upper, count(*) AS rows,
+       avg(p) AS mean_predicted, avg(y) AS observed_rate
+FROM l GROUP BY bin
+"""
+
+
+def score_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the outcome scores of this run differ, key by key, from the destination's earlier rows."""
+    return score_changes(table(spark, data_dir, "prior_scores"), scores(spark, data_dir), KEY, SCORE)
+
+
+def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Predicted probability against observed outcome rate, per score bin, over labeled passengers."""
+    return calibration(model_score(spark, data_dir), SCORE, F.col("OUTCOME") == F.lit(1), bins)
+

@@ -28,6 +28,8 @@ WITH_SQL = [
     (jobs.filtered_query_scoring, jobs.FIRST_CLASS_SCORES_SQL),
     (jobs.latest_row_scoring, jobs.LATEST_ROW_SCORES_SQL),
     (jobs.run_settings_validation, jobs.SETTINGS_REPORT_SQL),
+    (jobs.score_change_report, jobs.SCORE_CHANGES_SQL),
+    (jobs.score_calibration, jobs.SCORE_CALIBRATION_SQL),
 ]
 
 
