@@ -54,13 +54,16 @@ def output_columns(model: Transformer, pattern: str = DEFAULT_PATTERN) -> list[s
     return [pattern.format(label=str(i)) for i in range(_num_classes(model))]
 
 
-def _num_classes(model: Transformer) -> int:
+def _classifier(model: Transformer):
     stages = model.stages if isinstance(model, PipelineModel) else [model]
     for stage in reversed(stages):
-        n = getattr(stage, "numClasses", None)
-        if n is not None:
-            return int(n)
-    raise ValueError("model has no probability output (numClasses unknown)")
+        if getattr(stage, "numClasses", None) is not None and hasattr(stage, "getProbabilityCol"):
+            return stage
+    raise ValueError("model has no probability output")
+
+
+def _num_classes(model: Transformer) -> int:
+    return int(_classifier(model).numClasses)
 
 
 def missing_features(model: Transformer, columns: Sequence[str]) -> list[str]:
@@ -83,7 +86,7 @@ def score(df: DataFrame, model: Transformer, pattern: str = DEFAULT_PATTERN) ->
         return df
     outputs = output_columns(model, pattern)
     check_no_clash(df.columns, outputs)
-    probability = vector_to_array(F.col("probability"))
+    probability = vector_to_array(F.col(_classifier(model).getProbabilityCol()))
     scored = model.transform(df)
     return scored.select(*[F.col(c) for c in df.columns], *[probability[i].alias(o) for i, o in enumerate(outputs)])
 

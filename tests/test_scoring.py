@@ -203,3 +203,32 @@ def test_feature_check_flags_missing_and_matches_case(spark):
         ("m1", "TIER"): (None, False),
         ("m2", "fare"): ("FARE", True),
     }
+
+
+def test_repartitioning_changes_no_score(spark, sf):
+    store = TermTableStore(spark.read.parquet(f"{sf}/model_terms.parquet"))
+    model = store.load("voyage_outcome", "m202503")
+    passengers = spark.read.parquet(f"{sf}/passenger_features.parquet")
+    a = select_scores(score(passengers, model), ["PASSENGERID"], ["target_1_PREDICTION"])
+    b = select_scores(score(passengers.repartition(7), model), ["PASSENGERID"], ["target_1_PREDICTION"])
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_mllib_scores_equal_the_pipeline_probability(spark, sf, tmp_path):
+    from pyspark.ml.functions import vector_to_array
+
+    from scorewright.operators.fitted import fit_classifier
+
+    passengers = spark.read.parquet(f"{sf}/passenger_features.parquet")
+    fitted = fit_classifier(passengers, F.col("OUTCOME") == 1, ["AGE", "FARE"], ["GENDER"], max_iter=10)
+    store = SavedModelStore(str(tmp_path / "models"))
+    store.save(fitted, "p", "m")
+    model = store.load("p", "m")
+    ours = score(passengers, model).select("target_0_PREDICTION", "target_1_PREDICTION")
+    own = model.transform(passengers).select(
+        vector_to_array("probability")[0].alias("target_0_PREDICTION"),
+        vector_to_array("probability")[1].alias("target_1_PREDICTION"),
+    )
+    assert ours.exceptAll(own).count() == 0
+    assert score(passengers, model).columns == passengers.columns + ["target_0_PREDICTION", "target_1_PREDICTION"]
+
