@@ -287,7 +287,7 @@ def catalog_query_scan(spark: SparkSession, data_dir: str, query_id: int = 12) -
 
 
 def stored_query_scan(spark: SparkSession, data_dir: str, query_id: int = 3) -> DataFrame:
-    """The first line of a stored query file, run as the original job did."""
+    """The first line of a stored query file, run as the batch job runs it by default."""
     register_sources(spark, data_dir)
     return read_stored_query(spark, query_id, store=query_by_id(spark, data_dir), first_line_only=True)
 

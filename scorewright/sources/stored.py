@@ -9,9 +9,9 @@ A query file can live in two kinds of store:
   ``value``); a file's text is its lines in ``line_no`` order joined by line
   breaks.
 
-``first_line_only=True`` runs only the file's first line, as the original batch
-job did; the default reads the whole file, so multi-line queries, comments and
-CTEs work.
+``first_line_only=True`` runs only the file's first line (the batch job's
+default convention); the default here reads the whole file, so multi-line
+queries, comments and CTEs work.
 """
 
 from __future__ import annotations
