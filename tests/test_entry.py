@@ -102,3 +102,20 @@ def test_fitted_model_score_keeps_every_row(spark, sf):
     got = jobs.fitted_model_score(spark, sf)
     assert got.columns == ["PASSENGERID", "target_1_PREDICTION"]
     assert got.count() == jobs.table(spark, sf, "passenger_features").count()
+
+
+def test_fitted_model_holds_up_on_held_out_passengers(spark, sf, tmp_path):
+    from scorewright.operators.fitted import fit_classifier
+
+    passengers = jobs.table(spark, sf, "passenger_features").where(F.col("OUTCOME").isNotNull())
+    # Split by a hash of the whole row so copies of a row land on the same side.
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in passengers.columns]), F.lit(5))
+    train, held_out = passengers.where(bucket != 0), passengers.where(bucket == 0)
+    fitted = fit_classifier(
+        train, F.col("OUTCOME") == 1, list(jobs.OUTCOME_NUMERIC), list(jobs.OUTCOME_CATEGORICAL)
+    )
+    store = SavedModelStore(str(tmp_path / "models"))
+    store.save(fitted, "p", "held_out")
+    scored = score(held_out, store.load("p", "held_out")).withColumn("label", (F.col("OUTCOME") == 1).cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="target_1_PREDICTION", labelCol="label").evaluate(scored)
+    assert auc >= 0.70
