@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Quoted literals and identifiers are kept by the $1/$2 back-references; line
-# comments and block comments (but not /*+ hints */) are dropped.
-_COMMENTS = r"""('(?:[^'\\]|\\.|'')*')|("(?:[^"]|"")*")|--[^\n]*|/\*(?!\+)[\s\S]*?\*/"""
+# Quoted literals and identifiers are kept by the $1/$2/$3 back-references;
+# line comments and block comments (but not /*+ hints */) are dropped.
+_COMMENTS = r"""('(?:[^'\\]|\\.|'')*')|("(?:[^"]|"")*")|(`(?:[^`]|``)*`)|--[^\n]*|/\*(?!\+)[\s\S]*?\*/"""
 _QUOTED = r"""'(?:[^'\\]|\\.|'')*'|"(?:[^"]|"")*"|`(?:[^`]|``)*`"""
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -28,7 +28,7 @@ def _strip_edges(c: Column) -> Column:
 
 def query_body(text: Column) -> Column:
     """The statement without comments, surrounding space or one final semicolon."""
-    no_comments = _strip_edges(F.regexp_replace(text, _COMMENTS, "$1$2"))
+    no_comments = _strip_edges(F.regexp_replace(text, _COMMENTS, "$1$2$3"))
     return _strip_edges(F.regexp_replace(no_comments, r";$", ""))
 
 
