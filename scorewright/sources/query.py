@@ -101,7 +101,16 @@ def read_query(
     partitioning: RangeSplit | None = None,
 ) -> DataFrame:
     """The result of one read-only SQL query as a DataFrame (lazy, distributed)."""
-    body = checked_query(spark, sql)
+    return read_checked(spark, checked_query(spark, sql), conn, partitioning)
+
+
+def read_checked(
+    spark: SparkSession,
+    body: str,
+    conn: Connection | None = None,
+    partitioning: RangeSplit | None = None,
+) -> DataFrame:
+    """Like ``read_query`` for a statement that ``checked_query`` already returned."""
     if conn is None:
         return spark.sql(f"SELECT * FROM (\n{body}\n) AS stored_query")
     reader = spark.read.format(conn.format).options(**dict(conn.options))
