@@ -95,3 +95,50 @@ def test_preview_and_top_rows(spark):
     by_key = top_rows(df, 20, [F.col("PASSENGERID").asc_nulls_last()]).collect()
     assert len(by_key) == len(ROWS)
     assert by_key[-1]["PASSENGERID"] is None
+
+
+RETRY_SCRIPT = r"""
+import sys
+from pyspark import TaskContext
+from pyspark.sql import SparkSession, functions as F
+from scorewright.operators.sinks import read_csv, write_counted, write_csv
+
+spark = (SparkSession.builder.master("local[4,2]").config("spark.ui.enabled", "false").getOrCreate())
+spark.sparkContext.setLogLevel("OFF")
+
+
+@F.udf("long")
+def fails_once(x):
+    ctx = TaskContext.get()
+    if ctx.partitionId() == 1 and ctx.attemptNumber() == 0 and x % 1000 == 999:
+        open(sys.argv[2], "w").close()
+        raise RuntimeError("made-up failure of a first task attempt")
+    return x
+
+
+out = sys.argv[1]
+df = spark.range(0, 10000, numPartitions=4).select(fails_once("id").alias("k"))
+n = write_counted(df, lambda d: write_csv(d, out))
+back = read_csv(spark, out, "k long")
+print("RESULT", n, back.count(), back.distinct().count())
+"""
+
+
+def test_count_and_output_survive_a_retried_task(tmp_path):
+    import subprocess
+    import sys
+
+    script = tmp_path / "retry.py"
+    script.write_text(RETRY_SCRIPT)
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run(
+        [sys.executable, str(script), str(tmp_path / "out"), str(tmp_path / "failed")],
+        capture_output=True,
+        text=True,
+        env=env,
+        timeout=600,
+    )
+    assert (tmp_path / "failed").exists()
+    line = next(x for x in done.stdout.splitlines() if x.startswith("RESULT"))
+    assert line.split()[1:] == ["10000", "10000", "10000"]
