@@ -105,18 +105,18 @@ from scorewright.operators.sinks import read_csv, write_counted, write_csv
 
 spark = (SparkSession.builder.master("local[4,2]").config("spark.ui.enabled", "false").getOrCreate())
 spark.sparkContext.setLogLevel("OFF")
+out, marker = sys.argv[1], sys.argv[2]
 
 
 @F.udf("long")
 def fails_once(x):
     ctx = TaskContext.get()
     if ctx.partitionId() == 1 and ctx.attemptNumber() == 0 and x % 1000 == 999:
-        open(sys.argv[2], "w").close()
+        open(marker, "w").close()
         raise RuntimeError("made-up failure of a first task attempt")
     return x
 
 
-out = sys.argv[1]
 df = spark.range(0, 10000, numPartitions=4).select(fails_once("id").alias("k"))
 n = write_counted(df, lambda d: write_csv(d, out))
 back = read_csv(spark, out, "k long")
