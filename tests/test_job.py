@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from decimal import Decimal
 
@@ -190,3 +191,45 @@ def test_replay_reports_each_request(spark, setup):
     got = {r["run_id"]: (r["written"], r["rows_written"]) for r in replay_requests(spark, requests, env).collect()}
     n = spark.table("passenger_features").count()
     assert got == {1: (True, n), 2: (False, None), 3: (False, None), 4: (False, None)}
+
+
+def test_command_line_runs_one_job(tmp_path, sf):
+    import shutil
+    import subprocess
+    import sys
+
+    root = tmp_path / "root"
+    (root / "jobs").mkdir(parents=True)
+    (root / "jobs" / "orders.sql").write_text("SELECT * FROM parquet.`%s/orders.parquet`\n" % sf)
+    (root / "models").mkdir()
+    settings = tmp_path / "run.json"
+    settings.write_text(
+        json.dumps(
+            {
+                "model_root": "/models/terms",
+                "project_id": "orders",
+                "model_id": "v1",
+                "query_file": "/jobs/orders.sql",
+                "output_type": "s3",
+                "output_location": "/out/orders",
+            }
+        )
+    )
+    shutil.copy(f"{sf}/model_terms.parquet", root / "models" / "terms")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo)
+    base = [sys.executable, "-m", "scorewright", "--settings", str(settings), "--model-store", "terms", "--storage-root", str(root)]
+    done = subprocess.run(base, capture_output=True, text=True, env=env, timeout=600, cwd=str(tmp_path))
+    report = json.loads(done.stdout.strip().splitlines()[-1])
+    # The orders table has no PASSENGERID key, so the default key makes the run refuse.
+    assert report["written"] is False
+    done = subprocess.run(base + ["--key", "o_orderkey"], capture_output=True, text=True, env=env, timeout=600, cwd=str(tmp_path))
+    report = json.loads(done.stdout.strip().splitlines()[-1])
+    assert report["written"] is True and report["sink"] == "csv"
+    import duckdb
+
+    rows = duckdb.sql(f"SELECT count(*) FROM read_csv('{root}/out/orders/*.csv', header = true)").fetchall()[0][0]
+    assert report["written_count"] == rows == duckdb.sql(f"SELECT count(*) FROM '{sf}/orders.parquet'").fetchall()[0][0]
+    settings.write_text(settings.read_text().replace('"s3"', '"bad"'))
+    done = subprocess.run(base, capture_output=True, text=True, env=env, timeout=600, cwd=str(tmp_path))
+    assert done.returncode == 2
