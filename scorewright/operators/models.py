@@ -129,15 +129,17 @@ class TermTableStore:
             raise ModelNotFoundError(f"no model {project_id}/{model_id}")
         if len(rows) > self.max_terms:
             raise ValueError(f"model {project_id}/{model_id} has more than {self.max_terms} terms")
+        # A term stored twice (same class, term and level) is a copy and counts once.
+        unique = {(str(r["class_label"]), r["term"], r["level"]): r for r in rows}
         terms = [
             Term(
-                class_label=str(r["class_label"]),
-                term=r["term"],
-                level=r["level"],
+                class_label=label,
+                term=term,
+                level=level,
                 weight=float(r["weight"]),
                 fill_value=None if r["fill_value"] is None else float(r["fill_value"]),
             )
-            for r in rows
+            for (label, term, level), r in unique.items()
         ]
         return CoefficientModel.from_terms(terms, self.output_pattern)
 

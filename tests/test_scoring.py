@@ -232,3 +232,18 @@ def test_mllib_scores_equal_the_pipeline_probability(spark, sf, tmp_path):
     assert ours.exceptAll(own).count() == 0
     assert score(passengers, model).columns == passengers.columns + ["target_0_PREDICTION", "target_1_PREDICTION"]
 
+
+def test_copied_terms_count_once(spark):
+    rows = [
+        ("p", "m", "1", "(intercept)", None, 0.5, None),
+        ("p", "m", "1", "x", None, 1.0, 0.0),
+        ("p", "m", "1", "x", None, 1.0, 0.0),
+        ("p", "m", "1", "g", "a", 2.0, None),
+        ("p", "m", "1", "g", "a", 2.0, None),
+    ]
+    schema = "project_id string, model_id string, class_label string, term string, level string, weight double, fill_value double"
+    model = TermTableStore(spark.createDataFrame(rows, schema)).load("p", "m")
+    assert len(model.get_terms()) == 3
+    df = spark.createDataFrame([(1.0, "a")], "x double, g string")
+    assert score(df, model).first()["target_1_PREDICTION"] == pytest.approx(1 / (1 + math.exp(-3.5)))
+
