@@ -157,10 +157,13 @@ class SavedModelStore:
         return f"{self.root}/{project_id}/{model_id}"
 
     def save(self, model: Transformer, project_id: str, model_id: str) -> str:
-        """Save a model (wrapped in a PipelineModel) and return its path."""
+        """Save a model (wrapped in a PipelineModel) and return its path.
+
+        A saved version is never replaced: saving onto an existing id fails.
+        """
         path = self.path(project_id, model_id)
         wrapped = model if isinstance(model, PipelineModel) else PipelineModel([model])
-        wrapped.write().overwrite().save(path)
+        wrapped.write().save(path)
         return path
 
     def load(self, project_id: str, model_id: str) -> PipelineModel:

@@ -183,6 +183,9 @@ def test_saved_coefficient_model_round_trips(spark, tmp_path, orders_model):
     assert a == b
     with pytest.raises(ModelNotFoundError):
         store.load("orders", "v9")
+    with pytest.raises(Exception):
+        store.save(CoefficientModel.from_terms(ORDERS_V1[:1]), "orders", "v1")
+    assert score(df, store.load("orders", "v1")).select("o_orderkey", "target_1_PREDICTION").collect() == a
 
 
 def test_feature_check_flags_missing_and_matches_case(spark):
