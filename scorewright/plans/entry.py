@@ -349,6 +349,13 @@ def highest_scores_preview(spark: SparkSession, data_dir: str, n: int = 20) -> D
     return top_rows(scores(spark, data_dir), n, order)
 
 
+# The score rows, each with the number of rows written.
+SCORE_CACHE_SQL = f"""
+SELECT PASSENGERID, target_1_PREDICTION, count(*) OVER () AS written_count
+FROM ({PASSENGER_SCORES_SQL}) s
+"""
+
+
 def score_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview, overwrite a table and count from one materialized scoring pass."""
     ws = new_workspace(spark, "score_cache")

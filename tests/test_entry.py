@@ -30,6 +30,7 @@ WITH_SQL = [
     (jobs.run_settings_validation, jobs.SETTINGS_REPORT_SQL),
     (jobs.score_change_report, jobs.SCORE_CHANGES_SQL),
     (jobs.score_calibration, jobs.SCORE_CALIBRATION_SQL),
+    (jobs.score_cache, jobs.SCORE_CACHE_SQL),
 ]
 
 
