@@ -298,6 +298,31 @@ def stored_query_full_text_scan(spark: SparkSession, data_dir: str, query_id: in
     return read_stored_query(spark, query_id, store=query_by_id(spark, data_dir))
 
 
+# Per stored file: lines, and whether the text without comments, edge space and
+# one final semicolon is one statement starting with SELECT or WITH.
+STORED_QUERY_VALIDATION_SQL = r"""WITH f AS (
+  SELECT query_id, CAST(count(*) AS INTEGER) AS line_count,
+         string_agg(value, chr(10) ORDER BY line_no) AS text
+  FROM query_texts GROUP BY query_id),
+c AS (
+  SELECT query_id, line_count,
+         trim(regexp_replace(text,
+           '(''(?:[^''\\]|\\.|'''')*'')|("(?:[^"]|"")*")|(`(?:[^`]|``)*`)|--[^\n]*|/\*\*/|/\*[^+][\s\S]*?\*/',
+           '\1\2\3', 'g'), ' ' || chr(9) || chr(10) || chr(13)) AS code
+  FROM f),
+b AS (
+  SELECT query_id, line_count,
+         trim(CASE WHEN ends_with(code, ';') THEN left(code, length(code) - 1) ELSE code END,
+              ' ' || chr(9) || chr(10) || chr(13)) AS body
+  FROM c)
+SELECT query_id, line_count,
+       length(body) > 0
+       AND NOT contains(regexp_replace(body, '''(?:[^''\\]|\\.|'''')*''|"(?:[^"]|"")*"|`(?:[^`]|``)*`', '''''', 'g'), ';')
+       AND regexp_matches(body, '(?i)^(select|with)\b') AS accepted
+FROM b
+"""
+
+
 def stored_query_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored file: line count and whether it holds one read-only query."""
     files = query_by_id(spark, data_dir).texts()
