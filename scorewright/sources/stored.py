@@ -72,11 +72,15 @@ class QueryLines:
         )
 
     def read_text(self, spark: SparkSession, path: str) -> str:
-        file_lines = self.lines.where(F.col(self.path_col) == F.lit(path))
-        rows = QueryLines(file_lines, self.path_col, self.line_col, self.text_col).texts().select("text").collect()
+        # One file's lines are the text of one SQL statement: small, read as is.
+        rows = (
+            self.lines.where(F.col(self.path_col) == F.lit(path))
+            .select(F.col(self.line_col).alias("n"), F.col(self.text_col).alias("v"))
+            .collect()
+        )
         if not rows:
             raise QueryFileNotFound(f"no query file at {path}")
-        return rows[0]["text"]
+        return "\n".join(r["v"] for r in sorted(rows, key=lambda r: r["n"]))
 
 
 def stored_query_text(spark: SparkSession, path: str, store: QueryStore | None = None, first_line_only: bool = False) -> str:
