@@ -145,14 +145,22 @@ def brute_force_logit(row: dict, terms: list[Term]) -> float:
     return total
 
 
-@pytest.mark.parametrize("model_id", ["m202503", "m202509"])
-def test_stored_models_match_brute_force(spark, sf, model_id):
+@pytest.mark.parametrize(
+    "project_id,model_id,source",
+    [
+        ("voyage_outcome", "m202503", "passenger_features"),
+        ("voyage_outcome", "m202509", "passenger_features"),
+        ("orders", "v1", "orders"),
+        ("orders", "v2", "orders"),
+    ],
+)
+def test_stored_models_match_brute_force(spark, sf, project_id, model_id, source):
     store = TermTableStore(spark.read.parquet(f"{sf}/model_terms.parquet"))
-    model = store.load("voyage_outcome", model_id)
+    model = store.load(project_id, model_id)
     terms = model.get_terms()
-    passengers = spark.read.parquet(f"{sf}/passenger_features.parquet")
-    rows = score(passengers, model).collect()
-    assert len(rows) == passengers.count()
+    table = spark.read.parquet(f"{sf}/{source}.parquet")
+    rows = score(table, model).collect()
+    assert len(rows) == table.count()
     for r in rows:
         d = r.asDict()
         expected = 1.0 / (1.0 + math.exp(-brute_force_logit(d, terms)))
