@@ -60,3 +60,77 @@ def test_scores_equal_direct_computation(spark, terms, rows):
         want = expected(terms, num, cat)
         for label, p in want.items():
             assert math.isclose(got[i][f"target_{label}_PREDICTION"], p, rel_tol=1e-12, abs_tol=1e-15)
+
+
+KEYS = ["model_root", "project_id", "model_id", "query_file", "output_type", "output_location", "output_table", "extra"]
+VALUES = st.one_of(st.none(), st.sampled_from(["s3", "table", "S3", " table", "csv", "", "x"]), st.integers(-5, 5))
+
+
+@st.composite
+def settings_texts(draw):
+    import json
+
+    chosen = draw(st.dictionaries(st.sampled_from(KEYS), VALUES, max_size=len(KEYS)))
+    text = json.dumps(chosen)
+    cut = draw(st.one_of(st.none(), st.integers(0, max(len(text) - 1, 0))))
+    # Made-up settings texts; some are cut short to be malformed.
+    return text if cut is None else text[:cut]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(settings_texts(), min_size=1, max_size=8))
+def test_settings_rules_agree(spark, texts):
+    from scorewright.functions.settings import SettingsError, missing_keys, parse_settings, sink_for
+    from scorewright.plans.replay import settings_report
+
+    df = spark.createDataFrame(list(enumerate(texts)), "run_id bigint, settings string")
+    for r in settings_report(df).collect():
+        text = texts[r["run_id"]]
+        try:
+            parsed = parse_settings(text)
+        except SettingsError:
+            assert r["parse_ok"] is False, text
+            continue
+        assert r["parse_ok"] is True, text
+        assert r["output_type"] == parsed.get("output_type")
+        assert r["sink"] == sink_for(parsed.get("output_type"))
+        assert r["missing_keys"] == missing_keys(parsed)
+
+
+PIECES = [
+    "select * from t",
+    "SELECT 1",
+    "with a as (select 1) select * from a",
+    "drop table t",
+    ";",
+    " ",
+    "\n",
+    "\t",
+    "-- note ; select\n",
+    "/* block ; */",
+    "/*+ HINT */",
+    "'a;b'",
+    "'--x'",
+    '"c;d"',
+    "`e--f`",
+    "where x = 1",
+]
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(parts=st.lists(st.sampled_from(PIECES), min_size=0, max_size=6))
+def test_query_rules_agree_with_duckdb(spark, parts):
+    import duckdb
+    import pandas as pd
+    from pyspark.sql import functions as F
+
+    from scorewright.functions.sqltext import query_checks
+    from scorewright.plans.entry import STORED_QUERY_VALIDATION_SQL
+
+    text = " ".join(parts)
+    checks = query_checks(F.lit(text))
+    ours = spark.range(1).select(checks["accepted"]).first()[0]
+    con = duckdb.connect()
+    con.register("query_texts", pd.DataFrame({"query_id": [1], "file_path": ["f"], "line_no": [1], "value": [text]}))
+    theirs = con.sql(f"SELECT accepted FROM ({STORED_QUERY_VALIDATION_SQL})").fetchall()[0][0]
+    assert ours == theirs, repr(text)
