@@ -233,3 +233,17 @@ def test_command_line_runs_one_job(tmp_path, sf):
     settings.write_text(settings.read_text().replace('"s3"', '"bad"'))
     done = subprocess.run(base, capture_output=True, text=True, env=env, timeout=600, cwd=str(tmp_path))
     assert done.returncode == 2
+
+
+def test_job_serves_a_fitted_pipeline(spark, setup, sf):
+    from scorewright.operators.fitted import fit_classifier
+
+    env, root, db = setup
+    passengers = spark.table("passenger_features")
+    fitted = fit_classifier(passengers, F.col("OUTCOME") == 1, ["AGE", "FARE", "PCLASS"], ["GENDER"], max_iter=10)
+    SavedModelStore(str(root / "models")).save(fitted, "voyage", "fitted")
+    result = run_job(spark, JobSpec.from_settings(settings(model_id="fitted")), env)
+    written = spark.table(f"{db}.passenger_scores")
+    assert result.written_count == written.count() == passengers.count()
+    assert written.columns == ["PASSENGERID", "target_1_PREDICTION"]
+    assert written.where(~F.col("target_1_PREDICTION").between(0.0, 1.0)).count() == 0
