@@ -39,3 +39,22 @@ def test_latest_row_limits_before_the_shuffle(spark, sf, capsys):
     # A partial per-task limit keeps a hot key from reaching the shuffle with all its rows.
     assert "row_number(), 1, Partial" in text
     assert "Exchange" in text
+
+
+def test_fitted_pipeline_scoring_stays_narrow(spark, sf, tmp_path, capsys):
+    from pyspark.sql import functions as F
+
+    from scorewright.operators.fitted import fit_classifier
+    from scorewright.operators.models import SavedModelStore
+    from scorewright.operators.scoring import score, select_scores
+
+    passengers = jobs.table(spark, sf, "passenger_features")
+    fitted = fit_classifier(passengers, F.col("OUTCOME") == 1, ["AGE", "FARE", "PCLASS"], ["GENDER"], max_iter=5)
+    store = SavedModelStore(str(tmp_path / "models"))
+    store.save(fitted, "p", "m")
+    scored = select_scores(score(passengers, store.load("p", "m")), ["PASSENGERID"], ["target_1_PREDICTION"])
+    text = plan_text(scored, capsys)
+    read = next(line for line in text.splitlines() if line.startswith("ReadSchema"))
+    assert read == "ReadSchema: struct<PASSENGERID:decimal(38,0),PCLASS:decimal(38,0),GENDER:string,AGE:double,FARE:double>"
+    assert "Exchange" not in text
+    assert "Python" not in text and "ArrowEval" not in text
