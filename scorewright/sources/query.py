@@ -16,6 +16,7 @@ split would only repeat the scan; it is applied to JDBC sources only.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.sqltext import query_checks
 
+log = logging.getLogger("scorewright.sources")
+
 
 class QueryRejected(ValueError):
     """A SQL text that is not exactly one read-only query."""
@@ -112,6 +115,8 @@ def read_checked(
 ) -> DataFrame:
     """Like ``read_query`` for a statement that ``checked_query`` already returned."""
     if conn is None:
+        if partitioning is not None:
+            log.info("catalog sources are read in file splits already; range split on %s not applied", partitioning.column)
         return spark.sql(f"SELECT * FROM (\n{body}\n) AS stored_query")
     reader = spark.read.format(conn.format).options(**dict(conn.options))
     if partitioning is None:
