@@ -37,11 +37,13 @@ def start_csv_scoring(
     scores: Sequence[str] = ("target_1_PREDICTION",),
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start scoring Parquet feature files under ``source_path`` into CSV files.
 
     ``available_now`` processes what is there and stops (a scheduled catch-up
-    run); otherwise the query keeps running and picks up new files.
+    run); otherwise the query keeps running and looks for new files every
+    ``interval``.
     """
     reader = spark.readStream.schema(source_schema)
     if max_files_per_trigger:
@@ -54,5 +56,5 @@ def start_csv_scoring(
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
