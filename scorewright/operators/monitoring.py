@@ -4,6 +4,8 @@
   destination held before (new keys, removed keys, changed or equal scores).
 * ``calibration`` -- for rows with a known outcome, the mean predicted
   probability against the observed rate, per equal-width score bin.
+* ``run_summary`` -- one row describing a result: rows, distinct and null
+  keys, and the smallest, mean and largest score.
 
 Both aggregate before they shuffle: each task first reduces its rows to one row
 per key (or per bin), so a key that holds a large share of the rows still
@@ -69,3 +71,16 @@ def calibration(scored: DataFrame, score: str, outcome: Column, bins: int = 10)
         "mean_predicted",
         "observed_rate",
     )
+
+
+def run_summary(result: DataFrame, key: str, score: str) -> DataFrame:
+    """Rows, distinct non-null keys, null keys and min / mean / max score of a result."""
+    return result.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct(F.col(key)).alias("distinct_keys"),
+        F.count(F.when(F.col(key).isNull(), F.lit(1))).alias("null_keys"),
+        F.min(score).alias("min_score"),
+        F.avg(score).alias("mean_score"),
+        F.max(score).alias("max_score"),
+    )
+

@@ -27,7 +27,7 @@ from scorewright.functions.literals import literal_rows
 from scorewright.functions.sqltext import query_checks
 from scorewright.operators.fitted import fit_classifier
 from scorewright.operators.models import SavedModelStore, TermTableStore
-from scorewright.operators.monitoring import calibration, score_changes
+from scorewright.operators.monitoring import calibration, run_summary, score_changes
 from scorewright.operators.results import cached, preview, top_rows
 from scorewright.operators.scoring import feature_check, score, select_scores
 from scorewright.operators.sinks import read_csv, write_counted, write_csv, write_table
@@ -525,3 +525,18 @@ def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
     """Predicted probability against observed outcome rate, per score bin, over labeled passengers."""
     return calibration(model_score(spark, data_dir), SCORE, F.col("OUTCOME") == F.lit(1), bins)
 
+
+# Rows, distinct and null keys, and the score range of this run's outcome scores.
+SCORE_RUN_SUMMARY_SQL = f"""
+SELECT count(*) AS rows, count(DISTINCT PASSENGERID) AS distinct_keys,
+       count(*) FILTER (WHERE PASSENGERID IS NULL) AS null_keys,
+       min(target_1_PREDICTION) AS min_score, avg(target_1_PREDICTION) AS mean_score,
+       max(target_1_PREDICTION) AS max_score
+FROM ({PASSENGER_SCORES_SQL}) s
+"""
+
+
+def score_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row describing this run's outcome scores: rows, keys, null keys, score range and mean."""
+    return run_summary(scores(spark, data_dir), KEY, SCORE)
+

@@ -32,6 +32,7 @@ WITH_SQL = [
     (jobs.score_calibration, jobs.SCORE_CALIBRATION_SQL),
     (jobs.score_cache, jobs.SCORE_CACHE_SQL),
     (jobs.stored_query_validation, jobs.STORED_QUERY_VALIDATION_SQL),
+    (jobs.score_run_summary, jobs.SCORE_RUN_SUMMARY_SQL),
 ]
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from scorewright.operators.monitoring import calibration, score_changes
+from scorewright.operators.monitoring import calibration, run_summary, score_changes
 
 SCHEMA = "k decimal(38,0), s double"
 
@@ -46,3 +46,12 @@ def test_calibration_bins(spark):
     assert got[9] == (2, pytest.approx(0.975), 1.0)
     assert got[5] == (1, pytest.approx(0.55), 0.0)
     assert set(got) == {0, 5, 9}
+
+
+def test_run_summary_counts_rows_not_keys(spark):
+    rows = [(Decimal(1), 0.2)] * 5 + [(None, 0.9), (None, 0.1), (Decimal(2), 0.5)]
+    got = run_summary(spark.createDataFrame(rows, SCHEMA), "k", "s").first()
+    assert (got["rows"], got["distinct_keys"], got["null_keys"]) == (8, 2, 2)
+    assert (got["min_score"], got["max_score"]) == (0.1, 0.9)
+    assert got["mean_score"] == pytest.approx(sum(s for _, s in rows) / len(rows))
+
