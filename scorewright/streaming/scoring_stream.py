@@ -2,7 +2,8 @@
 
 Scoring is a projection, so the batch plan applies unchanged to a streaming
 DataFrame: each micro-batch reads only the new files, scores them and appends
-key-and-score CSV files (a header in every part file) to the output folder.
+key-and-score rows to the output -- CSV files with a header in every part file
+(``start_csv_scoring``) or a catalog table (``start_table_scoring``).
 Spark's file sink and the checkpoint make every input row land exactly once,
 also when the query is stopped and restarted or an executor is lost.
 
@@ -58,3 +59,23 @@ def start_csv_scoring(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def start_table_scoring(
+    spark: SparkSession,
+    source_path: str,
+    source_schema: StructType | str,
+    model: Transformer,
+    table: str,
+    checkpoint_path: str,
+    keys: Sequence[str] = ("PASSENGERID",),
+    scores: Sequence[str] = ("target_1_PREDICTION",),
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Start scoring Parquet feature files under ``source_path`` into a catalog table."""
+    result = scored_stream(spark.readStream.schema(source_schema).parquet(source_path), model, keys, scores)
+    writer = result.writeStream.option("checkpointLocation", checkpoint_path).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.toTable(table)
+
