@@ -1,5 +1,6 @@
 """Operators over DataFrames: models and stores, scoring, previews and caching, sinks and counts."""
 
+from scorewright.operators.fitted import fit_classifier
 from scorewright.operators.models import (
     CoefficientModel,
     ModelNotFoundError,
@@ -7,6 +8,7 @@ from scorewright.operators.models import (
     SavedModelStore,
     TermTableStore,
 )
+from scorewright.operators.monitoring import calibration, run_summary, score_changes
 from scorewright.operators.results import cached, preview, top_rows
 from scorewright.operators.scoring import feature_check, score, score_stored, select_scores
 from scorewright.operators.sinks import read_csv, write_counted, write_csv, write_table
@@ -18,10 +20,14 @@ __all__ = [
     "SavedModelStore",
     "TermTableStore",
     "cached",
+    "calibration",
     "feature_check",
+    "fit_classifier",
     "preview",
     "read_csv",
+    "run_summary",
     "score",
+    "score_changes",
     "score_stored",
     "select_scores",
     "top_rows",
