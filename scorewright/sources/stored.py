@@ -64,7 +64,11 @@ class QueryLines:
         self.path_col, self.line_col, self.text_col = path_col, line_col, text_col
 
     def texts(self) -> DataFrame:
-        """One row per file: path, line_count and the whole text."""
+        """One row per file: path, line_count and the whole text.
+
+        Each group is the lines of one SQL file, so its size is that of one
+        statement's text however many files the table holds.
+        """
         ordered = F.array_sort(F.collect_list(F.struct(F.col(self.line_col).alias("n"), F.col(self.text_col).alias("v"))))
         return self.lines.groupBy(self.path_col).agg(
             F.count(F.lit(1)).alias("line_count"),
