@@ -21,6 +21,7 @@ from scorewright.operators.models import (
     DEFAULT_PATTERN,
     CoefficientModel,
     ModelStore,
+    SavedModelStore,
     check_no_clash,
 )
 
@@ -91,9 +92,14 @@ def score(df: DataFrame, model: Transformer, pattern: str = DEFAULT_PATTERN) ->
     return scored.select(*[F.col(c) for c in df.columns], *[probability[i].alias(o) for i, o in enumerate(outputs)])
 
 
-def score_stored(df: DataFrame, store: ModelStore, project_id: str, model_id: str) -> DataFrame:
-    """Score with the saved model named by project id and model id."""
-    return score(df, store.load(project_id, model_id))
+def score_stored(df: DataFrame, store: ModelStore | str, project_id: str, model_id: str) -> DataFrame:
+    """Score with the saved model named by project id and model id.
+
+    ``store`` is a model store, or the root path of saved PipelineModel
+    directories (``<root>/<project_id>/<model_id>``).
+    """
+    models = SavedModelStore(store) if isinstance(store, str) else store
+    return score(df, models.load(project_id, model_id))
 
 
 def select_scores(df: DataFrame, keys: Sequence[str], scores: Sequence[str]) -> DataFrame:

@@ -258,3 +258,15 @@ def test_copied_terms_count_once(spark):
     df = spark.createDataFrame([(1.0, "a")], "x double, g string")
     assert score(df, model).first()["target_1_PREDICTION"] == pytest.approx(1 / (1 + math.exp(-3.5)))
 
+
+def test_score_stored_takes_a_root_path(spark, tmp_path, orders_model):
+    from scorewright.operators.scoring import score_stored
+
+    SavedModelStore(str(tmp_path / "models")).save(orders_model, "orders", "v1")
+    df = edge_frame(spark)
+    got = score_stored(df, str(tmp_path / "models"), "orders", "v1").select("target_1_PREDICTION").collect()
+    want = score(df, orders_model).select("target_1_PREDICTION").collect()
+    assert got == want
+    with pytest.raises(ModelNotFoundError):
+        score_stored(df, str(tmp_path / "models"), "orders", "v7")
+
