@@ -247,3 +247,22 @@ def test_job_serves_a_fitted_pipeline(spark, setup, sf):
     assert result.written_count == written.count() == passengers.count()
     assert written.columns == ["PASSENGERID", "target_1_PREDICTION"]
     assert written.where(~F.col("target_1_PREDICTION").between(0.0, 1.0)).count() == 0
+
+
+def test_job_runs_with_the_default_environment(spark, sf, tmp_path):
+    (tmp_path / "q.sql").write_text(f"SELECT * FROM parquet.`{sf}/passenger_features.parquet`")
+    SavedModelStore(str(tmp_path / "models")).save(CoefficientModel.from_terms(MODEL), "voyage", "v1")
+    db = f"job_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path / 'catalog'}'")
+    text = json.dumps(
+        {
+            "model_root": str(tmp_path / "models"),
+            "project_id": "voyage",
+            "model_id": "v1",
+            "query_file": str(tmp_path / "q.sql"),
+            "output_type": "table",
+            "output_table": f"{db}.scores",
+        }
+    )
+    result = run_job(spark, JobSpec.from_settings(text))
+    assert result.written_count == spark.table(f"{db}.scores").count() == spark.read.parquet(f"{sf}/passenger_features.parquet").count()
