@@ -91,7 +91,7 @@ def checked_query(spark: SparkSession, text: str) -> str:
     Comments, surrounding white space and one trailing semicolon are removed.
     """
     checks = query_checks(F.lit(text))
-    row = spark.range(1).select(checks["body"].alias("body"), checks["reason"].alias("reason")).first()
+    row = spark.range(1, numPartitions=1).select(checks["body"].alias("body"), checks["reason"].alias("reason")).first()
     if row["reason"] is not None:
         raise QueryRejected(f"stored query rejected: {row['reason']}")
     return row["body"]

@@ -91,7 +91,7 @@ def stored_query_text(spark: SparkSession, path: str, store: QueryStore | None =
     """The SQL text of a stored query file (its first line only, if asked)."""
     text = (store or QueryFiles()).read_text(spark, path)
     if first_line_only:
-        text = spark.range(1).select(first_line(F.lit(text)).alias("line")).first()["line"]
+        text = spark.range(1, numPartitions=1).select(first_line(F.lit(text)).alias("line")).first()["line"]
     return text
 
 
