@@ -8,7 +8,7 @@ from scorewright.operators.models import (
     SavedModelStore,
     TermTableStore,
 )
-from scorewright.operators.monitoring import calibration, run_summary, score_changes
+from scorewright.operators.monitoring import calibration, fingerprints, run_summary, score_changes
 from scorewright.operators.results import cached, preview, top_rows
 from scorewright.operators.scoring import feature_check, score, score_stored, select_scores
 from scorewright.operators.sinks import read_csv, write_counted, write_csv, write_table
@@ -22,6 +22,7 @@ __all__ = [
     "cached",
     "calibration",
     "feature_check",
+    "fingerprints",
     "fit_classifier",
     "preview",
     "read_csv",

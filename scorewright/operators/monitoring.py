@@ -6,6 +6,8 @@
   probability against the observed rate, per equal-width score bin.
 * ``run_summary`` -- one row describing a result: rows, distinct and null
   keys, and the smallest, mean and largest score.
+* ``fingerprints`` -- per table, its row count and an order-independent hash
+  sum, to tell whether a table still holds exactly the same rows.
 
 Both aggregate before they shuffle: each task first reduces its rows to one row
 per key (or per bin), so a key that holds a large share of the rows still
@@ -14,6 +16,8 @@ arrives at the final aggregate as a handful of partial rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,3 +88,23 @@ def run_summary(result: DataFrame, key: str, score: str) -> DataFrame:
         F.max(score).alias("max_score"),
     )
 
+
+def fingerprints(frames: Mapping[str, DataFrame]) -> dict[str, tuple]:
+    """Per named frame, (row count, sum of a 64-bit hash of each row), in one job.
+
+    Equal multisets of rows give equal prints whatever their order or layout;
+    each frame is reduced by partial aggregation, so no rows are moved.
+    """
+    prints = [
+        df.agg(
+            F.lit(name).alias("name"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h"),
+        )
+        for name, df in frames.items()
+    ]
+    combined = prints[0]
+    for p in prints[1:]:
+        combined = combined.unionByName(p)
+    return {r["name"]: (r["n"], r["h"]) for r in combined.collect()}
+

@@ -1,13 +1,14 @@
 """Plans: the scoring job, request audit and replay, and entry points over a folder of tables."""
 
 from scorewright.plans.job import JobEnvironment, JobResult, JobSpec, RunRejected, prepare_run, run_interactive, run_job
-from scorewright.plans.replay import replay_requests, settings_report
+from scorewright.plans.replay import isolation_report, replay_requests, settings_report
 
 __all__ = [
     "JobEnvironment",
     "JobResult",
     "JobSpec",
     "RunRejected",
+    "isolation_report",
     "prepare_run",
     "replay_requests",
     "run_interactive",

@@ -266,3 +266,27 @@ def test_job_runs_with_the_default_environment(spark, sf, tmp_path):
     )
     result = run_job(spark, JobSpec.from_settings(text))
     assert result.written_count == spark.table(f"{db}.scores").count() == spark.read.parquet(f"{sf}/passenger_features.parquet").count()
+
+
+def test_isolation_report_flags_only_changing_runs(spark, setup):
+    from scorewright.plans.replay import isolation_report
+
+    env, root, db = setup
+    requests = spark.createDataFrame(
+        [
+            (1, "2025-01-01 00:00:00", settings(output_type="Table")),
+            (2, "2025-01-02 00:00:00", settings(query_file="/jobs/drop.sql")),
+            (3, "2025-01-03 00:00:00", settings()),
+            (4, "2025-01-04 00:00:00", settings(model_id="nope")),
+        ],
+        "run_id bigint, submitted_at string, settings string",
+    ).withColumn("submitted_at", F.to_timestamp("submitted_at"))
+    report = isolation_report(
+        spark,
+        requests,
+        env,
+        destinations={"table": lambda: spark.table(f"{db}.passenger_scores"), "csv": lambda: read_csv(spark, str(root / "out"), SCHEMA)},
+        sources={"passengers": lambda: spark.table("passenger_features")},
+    )
+    got = {r["run_id"]: (r["destination_unchanged"], r["source_unchanged"]) for r in report.collect()}
+    assert got == {1: (True, True), 2: (True, True), 3: (False, True), 4: (True, True)}

@@ -55,3 +55,16 @@ def test_run_summary_counts_rows_not_keys(spark):
     assert (got["min_score"], got["max_score"]) == (0.1, 0.9)
     assert got["mean_score"] == pytest.approx(sum(s for _, s in rows) / len(rows))
 
+
+
+def test_fingerprints_ignore_order_and_layout(spark):
+    from scorewright.operators.monitoring import fingerprints
+
+    rows = [(Decimal(1), 0.2), (Decimal(1), 0.2), (None, 0.5), (Decimal(3), 0.25)]
+    a = spark.createDataFrame(rows, SCHEMA)
+    b = spark.createDataFrame(list(reversed(rows)), SCHEMA).repartition(3)
+    c = spark.createDataFrame(rows[:-1] + [(Decimal(3), 0.26)], SCHEMA)
+    d = spark.createDataFrame(rows[1:], SCHEMA)
+    got = fingerprints({"a": a, "b": b, "c": c, "d": d})
+    assert got["a"] == got["b"]
+    assert got["a"] != got["c"] and got["a"] != got["d"]
