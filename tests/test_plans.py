@@ -58,3 +58,9 @@ def test_fitted_pipeline_scoring_stays_narrow(spark, sf, tmp_path, capsys):
     assert read == "ReadSchema: struct<PASSENGERID:decimal(38,0),PCLASS:decimal(38,0),GENDER:string,AGE:double,FARE:double>"
     assert "Exchange" not in text
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_source_preview_is_an_incremental_limit(spark, sf, capsys):
+    text = plan_text(jobs.source_preview(spark, sf), capsys)
+    assert "CollectLimit" in text
+    assert "Exchange" not in text
