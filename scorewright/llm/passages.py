@@ -103,7 +103,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
     texts = keyed(docs, id_col, text_col)
     found = matched_runs(texts.select("doc", "variant", "text"), cover_runs(width), across=True)
     dealt = texts.join(by_document(found, "runs"), ["doc", "variant"], "left")
-    opened = dealt.where(F.exists("runs", lambda r: r["anchor"].isNotNull())).select("doc", "variant", "text", "runs")
+    opened = dealt.where(F.exists("runs", lambda r: r["anchor"].isNotNull()))  # all columns: the shuffled texts are reused below
     extended = matched_runs(opened, window_runs(width), across=True)
     kind = texts.schema["row"].dataType.simpleString()
     return dealt.join(by_document(extended, "more"), ["doc", "variant"], "left").select("text", "row", "runs", "more").mapInArrow(

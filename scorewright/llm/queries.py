@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewright.llm.decontamination import benchmark_hits
+from scorewright.llm.licenses import license_scan
 from scorewright.llm.order_minhash import near_duplicate_classes
 from scorewright.llm.passages import remove_repeated_passages
+from scorewright.llm.quality_rules import quality_rules
 from scorewright.llm.repeats import LAST
+from scorewright.llm.sharding import curve_shards, leading_number
 from scorewright.llm.suffixes import remove_repeated_bytes
 
 
@@ -19,6 +23,18 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence names and notices in each document."""
+    found = license_scan(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    names = F.filter("found", lambda x: x["name"])
+    starts = F.transform(names, lambda x: x["start"])
+    joined = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+    return found.select(
+        F.col("id").alias("doc_id"), F.col("words").alias("n_words"), F.size(names).cast("bigint").alias("n_base"), F.array_min(starts).cast("bigint").alias("first_word"),
+        F.array_max(starts).cast("bigint").alias("last_word"), joined(names).alias("base_labels"), joined(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["score"])), F.lit(0.0)).alias("score"))
+
+
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes of each document under 100-byte strings that start earlier, and what is left."""
     documents = table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -28,6 +44,28 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in eight shards along a Hilbert curve over size, source and language."""
+    text = F.coalesce("text", F.lit(""))
+    documents = table(spark, sf_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source")
+    placed = curve_shards(documents, {"size": F.col("size"), "source": leading_number(F.col("source")), "lang": leading_number(F.col("lang"))}, 8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document under ten-word windows of benchmark items."""
+    found = benchmark_hits(table(spark, sf_dir, "documents").select("doc_id", "text"), table(spark, sf_dir, "benchmark"), 10)
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
+    return found.select(
+        F.col("id").alias("doc_id"), F.col("words").alias("n_words"), hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality counts of each document and whether it is kept."""
+    return quality_rules(table(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source")).withColumnRenamed("id", "doc_id")
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near-duplicates of each document, named by its smallest doc_id."""
     found = near_duplicate_classes(table(spark, sf_dir, "documents").select("doc_id", "text"), 0.8)

@@ -254,7 +254,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, id_col: str = "doc_
     texts = keyed(docs, id_col, text_col)
     found = matched_runs(texts.select("doc", "variant", "text"), byte_runs(width), across=False)
     dealt = texts.join(by_document(found, "runs"), ["doc", "variant"], "left")
-    pieces = dealt.where(F.exists("runs", lambda r: r["anchor"].isNotNull())).select("doc", "variant", "text", "runs")
+    pieces = dealt.where(F.exists("runs", lambda r: r["anchor"].isNotNull()))  # all columns: the shuffled texts are reused below
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     resolved = (
         pieces.mapInArrow(cut_runs(width), "anchor bigint, doc bigint, variant int, start int, length int, piece binary")
