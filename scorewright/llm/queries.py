@@ -6,9 +6,12 @@ are reduced to counts and digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewright.llm.bpe import encode
 from scorewright.llm.decontamination import benchmark_hits
 from scorewright.llm.licenses import license_scan
 from scorewright.llm.order_minhash import near_duplicate_classes
@@ -61,6 +64,25 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
 
 
+def vocabulary(folder: str | None = None) -> bytes:
+    """The multilingual rank file of a folder of tokenizers, by default that in TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
+def token_digests(docs: DataFrame) -> DataFrame:
+    """Token count of each document, and digests of its ids and of what they decode to."""
+    coded = encode(docs.select("doc_id", "text"), vocabulary())
+    return coded.select(
+        "row.doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as byte-level BPE tokens and back."""
+    return token_digests(table(spark, sf_dir, "documents"))
+
+
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality counts of each document and whether it is kept."""
     return quality_rules(table(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source")).withColumnRenamed("id", "doc_id")
