@@ -23,35 +23,55 @@ def windows(words: Column, size: int) -> Column:
     return F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice(words, i, size)).alias("hash")))
 
 
-def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Benchmark windows in each document.
-
-    A window is ``size`` consecutive words of an item, or the whole item if it has fewer
-    words but not none. Returns one row per input row: ``id``, ``words`` (count), ``spans``
-    (merged [start, end) word ranges under hits, from 0) and ``items`` (ids of the items
-    hit, as sorted strings). Null texts have no words. Rows that share an id and a text get
-    the same result."""
-    found = items.select(F.col(f"`{item_col}`").cast("string").alias("item"), plain_words(F.col(f"`{item_text_col}`")).alias("words")).where("size(words) > 0")
-    found = found.withColumn("length", F.least(F.size("words"), F.lit(size)))
+def _hits(texts: DataFrame, items: DataFrame, size: int) -> DataFrame | None:
+    """(id, variant, spans, items) of the texts that hold a window of an item.
+    texts: id, variant, words. items: item, words."""
+    found = items.where("size(words) > 0").withColumn("length", F.least(F.size("words"), F.lit(size)))
     lengths = sorted(r.length for r in found.select("length").distinct().collect())  # at most ``size`` numbers
     starts = F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)
     grams = found.select("item", "length", F.explode(F.transform(starts, lambda i: F.slice("words", i, F.col("length")))).alias("gram"))
     grams = grams.groupBy("length", "gram").agg(F.collect_set("item").alias("items")).withColumn("hash", F.xxhash64("gram"))
     if grams.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         grams = F.broadcast(grams)
-
-    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.crc32(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))).alias("variant"), plain_words(F.col(f"`{text_col}`")).alias("words"))
     hits = None
     for length in lengths:
         scanned = texts.select("id", "variant", "words", F.explode(windows(F.col("words"), length)).alias("at")).select("id", "variant", "words", "at.*")
         met = scanned.join(grams.where(F.col("length") == length), "hash").where(F.slice("words", F.col("start"), length) == F.col("gram"))
         met = met.select("id", "variant", F.struct((F.col("start") - 1).alias("start"), (F.col("start") - 1 + length).alias("end")).alias("span"), "items")
         hits = met if hits is None else hits.union(met)
+    if hits is None:
+        return None
+    return hits.groupBy("id", "variant").agg(F.sort_array(F.collect_set("span")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> tuple:
+    return F.col(f"`{id_col}`").alias("id"), F.crc32(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))).alias("variant"), plain_words(F.col(f"`{text_col}`")).alias("words")
+
+
+def without_benchmarks(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The documents that hold no window of a benchmark item, unchanged (see benchmark_hits)."""
+    hits = _hits(docs.select(*_texts(docs, id_col, text_col)), items.select(F.col(f"`{item_col}`").cast("string").alias("item"), plain_words(F.col(f"`{item_text_col}`")).alias("words")), size)
+    if hits is None:
+        return docs
+    hits = hits.select(F.col("id").alias("_hit_id"), F.col("variant").alias("_hit_variant"))
+    same = F.col(f"`{id_col}`").eqNullSafe(F.col("_hit_id")) & (F.crc32(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))) == F.col("_hit_variant"))
+    return docs.join(hits, same, "left_anti")
+
+
+def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """Benchmark windows in each document.
+
+    A window is ``size`` consecutive words of an item, or the whole item if it has fewer
+    words but not none. Returns one row per input row: ``id``, ``words`` (count), ``spans``
+    (merged [start, end) word ranges under hits, from 0) and ``items`` (ids of the items
+    hit, as sorted strings). Null texts have no words. Rows that share an id and a text get
+    the same result."""
+    texts = docs.select(*_texts(docs, id_col, text_col))
+    hits = _hits(texts, items.select(F.col(f"`{item_col}`").cast("string").alias("item"), plain_words(F.col(f"`{item_text_col}`")).alias("words")), size)
     counted = texts.select("id", "variant", F.size("words").cast("bigint").alias("words"))
     none = "array<struct<start:int,end:int>>"
     if hits is None:
         return counted.select("id", "words", F.array().cast(none).alias("spans"), F.array().cast("array<string>").alias("items"))
-    hits = hits.groupBy("id", "variant").agg(F.sort_array(F.collect_set("span")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
 
     def merge(done: Column, span: Column) -> Column:
         last = F.element_at(done, -1)

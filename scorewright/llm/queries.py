@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.bpe import encode
 from scorewright.llm.decontamination import benchmark_hits
+from scorewright.llm.language import fit_languages, identify
 from scorewright.llm.licenses import license_scan
 from scorewright.llm.order_minhash import near_duplicate_classes
 from scorewright.llm.passages import remove_repeated_passages
+from scorewright.llm.quality_cnn import ByteNetwork, fit_quality, quality_scores
 from scorewright.llm.quality_rules import quality_rules
 from scorewright.llm.repeats import LAST
 from scorewright.llm.sharding import curve_shards, leading_number
@@ -64,18 +66,44 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
 
 
+def fold(folds: int) -> F.Column:
+    """Fold of a document, from its id alone."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learned from three of four folds."""
+    documents = table(spark, sf_dir, "documents")
+    model = fit_languages(documents.where(fold(4) != 2), F.col("lang"), F.col("text"))
+    found = identify(documents.select("doc_id", (fold(4) == 2).alias("held_out"), "text"), model)
+    return found.select("row.*", F.col("language").alias("lang_pred"), "score", "accepted")
+
+
+def quality_model(spark: SparkSession, sf_dir: str) -> ByteNetwork:
+    """The quality network, learned from four of five folds."""
+    documents, labels = table(spark, sf_dir, "documents").select("doc_id", "text"), table(spark, sf_dir, "labels")
+    return fit_quality(documents, labels.where(fold(5) != 0))
+
+
+def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability that each document is good text."""
+    documents = table(spark, sf_dir, "documents").select("doc_id", (fold(5) == 0).alias("held_out"), "text")
+    scored = quality_scores(documents, quality_model(spark, sf_dir))
+    return scored.select("row.*", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def vocabulary(folder: str | None = None) -> bytes:
     """The multilingual rank file of a folder of tokenizers, by default that in TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         return file.read()
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Token count of each document, and digests of its ids and of what they decode to."""
+def token_digests(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
+    """Token count of each document, digests of its ids and of what they decode to, and the ids if wanted."""
     coded = encode(docs.select("doc_id", "text"), vocabulary())
     return coded.select(
         "row.doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), *["ids"][: int(keep_ids)])
 
 
 def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
