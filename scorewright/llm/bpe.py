@@ -28,8 +28,8 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Unicode white space.
 SPACES = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Pieces remembered between batches, at about 200 bytes each.
-REMEMBERED = 800_000
-CHUNK = 50_000
+REMEMBERED = 400_000
+CHUNK = 25_000
 
 ENCODE = """
 WITH RECURSIVE contracted(step, piece, toks) AS (
@@ -100,7 +100,7 @@ class Encoder:
             raise ValueError("a vocabulary may have a million tokens at most")
         ranks = self.ranks
         merges = [((ranks[t[:i]] << 20) | ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         for name, columns in (
             ("merges", {"pair": pa.array([m[0] for m in merges], pa.int64()), "merged": pa.array([m[1] for m in merges], pa.int32())}),
             ("tokens", {"id": pa.array(list(ranks.values()), pa.int32()), "hex": [t.hex() for t in ranks]}),
@@ -191,6 +191,7 @@ def encode(docs: DataFrame, vocabulary: bytes, text_col: str = "text") -> DataFr
         for batch in batches:
             for rows, data, offsets in text_blocks(batch):
                 yield pa.record_batch([rows.column("row"), *encoder(vocabulary).encode(data, offsets)], names=["row", "ids", "decoded"])
+        encoder.cache_clear()  # workers live on after their task
 
     return rows_.mapInArrow(run, f"row {rows_.schema['row'].dataType.simpleString()}, ids array<int>, decoded binary")
 
