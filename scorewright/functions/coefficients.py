@@ -20,6 +20,8 @@ whole-stage code generation with no shuffle and no Python worker.
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -92,21 +94,30 @@ def resolve_features(features: Sequence[str], columns: Sequence[str]) -> dict[st
     return resolved
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, dots and backticks included."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def _numeric_value(column: str, fill: float | None) -> Column:
-    value = F.col(column).try_cast("double")
+    value = quoted(column).try_cast("double")
     filler = F.lit(float(fill) if fill is not None else 0.0)
     return F.coalesce(F.nanvl(value, filler), filler)
 
 
 def _category_weight(column: str, levels: Mapping[str, float]) -> Column:
-    text = F.col(column).cast("string")
+    text = quoted(column).cast("string")
     if len(levels) == 1:
         ((level, weight),) = levels.items()
         return F.when(text == F.lit(level), F.lit(weight)).otherwise(F.lit(0.0))
-    # Many levels of one feature: one hash lookup per row instead of a chain of
-    # comparisons; a missing level or a null text adds 0.
-    lookup = F.create_map(*[x for lv, w in levels.items() for x in (F.lit(lv), F.lit(w))])
-    return F.coalesce(F.try_element_at(lookup, text), F.lit(0.0))
+    # Many levels of one feature: a hash table with as many buckets as levels, since
+    # Spark searches a map entry by entry. A missing level or a null text adds 0.
+    buckets: list[dict[str, float]] = [{} for _ in levels]
+    for level, weight in levels.items():
+        buckets[zlib.crc32(level.encode()) % len(levels)][level] = weight
+    lookup = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,double>>")
+    bucket = F.get(lookup, (F.crc32(text) % len(levels)).cast("int"))
+    return F.coalesce(F.try_element_at(bucket, text), F.lit(0.0))
 
 
 def linear_sums(terms: Sequence[Term], columns: Sequence[str]) -> dict[str, Column]:

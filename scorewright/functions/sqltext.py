@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Possessive repetition keeps the matcher's stack flat on very long literals.
 # Quoted literals and identifiers are kept by the $1/$2/$3 back-references;
 # line comments and block comments (but not /*+ hints */) are dropped.
-_COMMENTS = r"""('(?:[^'\\]|\\.|'')*')|("(?:[^"]|"")*")|(`(?:[^`]|``)*`)|--[^\n]*|/\*(?!\+)[\s\S]*?\*/"""
-_QUOTED = r"""'(?:[^'\\]|\\.|'')*'|"(?:[^"]|"")*"|`(?:[^`]|``)*`"""
+_COMMENTS = r"""('(?:[^'\\]++|\\.|'')*+')|("(?:[^"]++|"")*+")|(`(?:[^`]++|``)*+`)|--[^\n]*|/\*(?!\+)[\s\S]*?\*/"""
+_QUOTED = r"""'(?:[^'\\]++|\\.|'')*+'|"(?:[^"]++|"")*+"|`(?:[^`]++|``)*+`"""
 _EDGE_SPACE = r"^\s+|\s+$"
 
 

@@ -41,9 +41,6 @@ from scorewright.functions.coefficients import (
 )
 
 DEFAULT_PATTERN = "target_{label}_PREDICTION"
-# A coefficient model is read onto the driver; a store holding more terms than
-# this for one model id is refused rather than truncated.
-MAX_TERMS = 100_000
 
 
 class ModelNotFoundError(LookupError):
@@ -113,22 +110,18 @@ class ModelStore(Protocol):
 class TermTableStore:
     """Coefficient models held as a table of terms."""
 
-    def __init__(self, terms: DataFrame, output_pattern: str = DEFAULT_PATTERN, max_terms: int = MAX_TERMS):
+    def __init__(self, terms: DataFrame, output_pattern: str = DEFAULT_PATTERN):
         self.terms_table = terms
         self.output_pattern = output_pattern
-        self.max_terms = max_terms
 
     def load(self, project_id: str, model_id: str) -> CoefficientModel:
         rows = (
             self.terms_table.where((F.col("project_id") == F.lit(project_id)) & (F.col("model_id") == F.lit(model_id)))
             .select("class_label", "term", "level", "weight", "fill_value")
-            .limit(self.max_terms + 1)
             .collect()
         )
         if not rows:
             raise ModelNotFoundError(f"no model {project_id}/{model_id}")
-        if len(rows) > self.max_terms:
-            raise ValueError(f"model {project_id}/{model_id} has more than {self.max_terms} terms")
         # A term stored twice (same class, term and level) is a copy and counts once.
         unique = {(str(r["class_label"]), r["term"], r["level"]): r for r in rows}
         terms = [

@@ -35,13 +35,14 @@ def score_changes(previous: DataFrame, current: DataFrame, key: str, score: str,
     tagged = previous.select(F.col(key).alias(key), F.col(score).alias("_s"), F.lit(True).alias("_prev")).unionByName(
         current.select(F.col(key).alias(key), F.col(score).alias("_s"), F.lit(False).alias("_prev"))
     )
+    exact = F.col("_s").try_cast("decimal(38,18)")  # sums of doubles would depend on the order of rows
     per_key = tagged.groupBy(key).agg(
         F.count(F.when(F.col("_prev"), F.lit(1))).alias("previous_rows"),
         F.count(F.when(~F.col("_prev"), F.lit(1))).alias("current_rows"),
-        F.avg(F.when(F.col("_prev"), F.col("_s"))).alias("previous_mean"),
-        F.avg(F.when(~F.col("_prev"), F.col("_s"))).alias("current_mean"),
+        F.avg(F.when(F.col("_prev"), exact)).alias("previous_exact"),
+        F.avg(F.when(~F.col("_prev"), exact)).alias("current_exact"),
     )
-    delta = F.col("current_mean") - F.col("previous_mean")
+    delta = (F.col("current_exact") - F.col("previous_exact")).cast("double")
     status = (
         F.when(F.col("previous_rows") == 0, F.lit("new"))
         .when(F.col("current_rows") == 0, F.lit("removed"))
@@ -49,7 +50,7 @@ def score_changes(previous: DataFrame, current: DataFrame, key: str, score: str,
         .otherwise(F.lit("unchanged"))
     )
     return per_key.select(
-        key, "previous_rows", "current_rows", "previous_mean", "current_mean", delta.alias("delta"), status.alias("status")
+        key, "previous_rows", "current_rows", F.col("previous_exact").cast("double").alias("previous_mean"), F.col("current_exact").cast("double").alias("current_mean"), delta.alias("delta"), status.alias("status")
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.functions.coefficients import MissingFeatureError, resolve_features
+from scorewright.functions.coefficients import MissingFeatureError, quoted, resolve_features
 from scorewright.functions.literals import literal_rows
 from scorewright.operators.models import (
     DEFAULT_PATTERN,
@@ -89,7 +89,7 @@ def score(df: DataFrame, model: Transformer, pattern: str = DEFAULT_PATTERN) ->
     check_no_clash(df.columns, outputs)
     probability = vector_to_array(F.col(_classifier(model).getProbabilityCol()))
     scored = model.transform(df)
-    return scored.select(*[F.col(c) for c in df.columns], *[probability[i].alias(o) for i, o in enumerate(outputs)])
+    return scored.select(*[quoted(c) for c in df.columns], *[probability[i].alias(o) for i, o in enumerate(outputs)])
 
 
 def score_stored(df: DataFrame, store: ModelStore | str, project_id: str, model_id: str) -> DataFrame:
@@ -109,7 +109,7 @@ def select_scores(df: DataFrame, keys: Sequence[str], scores: Sequence[str]) ->
     missing = [c for c, r in resolved.items() if r is None]
     if missing:
         raise ValueError(f"scored table has no column(s): {', '.join(missing)}")
-    return df.select(*[F.col(resolved[c]).alias(c) for c in wanted])
+    return df.select(*[quoted(resolved[c]).alias(c) for c in wanted])
 
 
 def feature_check(spark: SparkSession, terms: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -33,7 +33,7 @@ from scorewright.operators.scoring import feature_check, score, select_scores
 from scorewright.operators.sinks import read_csv, write_counted, write_csv, write_table
 from scorewright.plans.job import JobEnvironment, JobSpec, run_interactive, run_job
 from scorewright.plans.replay import replay_requests, settings_report
-from scorewright.sources.query import RangeSplit, read_query
+from scorewright.sources.query import read_query
 from scorewright.sources.stored import QueryLines, read_stored_query, stored_query_text
 from scorewright.workspace import Workspace, new_workspace
 
@@ -271,15 +271,6 @@ def warehouse_query_scan(spark: SparkSession, data_dir: str, query_id: int = 9)
     return read_query(spark, query_text(spark, data_dir, query_id))
 
 
-def partitioned_warehouse_scan(
-    spark: SparkSession, data_dir: str, query_id: int = 1, lower: int = 1_000_000, upper: int = 2_000_000, ranges: int = 4
-) -> DataFrame:
-    """Read a stored query split into key ranges (JDBC warehouses read one range per task)."""
-    register_sources(spark, data_dir)
-    split = RangeSplit(KEY, lower, upper, ranges)
-    return read_query(spark, query_text(spark, data_dir, query_id), partitioning=split)
-
-
 def catalog_query_scan(spark: SparkSession, data_dir: str, query_id: int = 12) -> DataFrame:
     """Run a stored SQL text against Spark's own catalog."""
     register_sources(spark, data_dir)
@@ -399,12 +390,10 @@ def written_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, [(n,)], "written_count bigint")
 
 
-def score_csv_readback(spark: SparkSession, data_dir: str, min_files: int = 4) -> DataFrame:
+def score_csv_readback(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
     """Write prior score rows as a CSV directory and read them back exactly."""
     ws = new_workspace(spark, "csv_readback")
-    rows = table(spark, data_dir, "prior_scores")
-    if rows.rdd.getNumPartitions() < min_files:
-        rows = rows.repartition(min_files)
+    rows = table(spark, data_dir, "prior_scores").repartition(files)
     path = ws.path("/exports/scores/readback")
     write_csv(rows, path)
     return read_csv(spark, path, SCORE_SCHEMA)

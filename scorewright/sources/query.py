@@ -17,6 +17,7 @@ split would only repeat the scan; it is applied to JDBC sources only.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.sqltext import query_checks
 
+# A semicolon with only white space and comments after it.
+_FINAL_SEMICOLON = re.compile(r";((?:\s|--[^\n]*|/\*.*?\*/)*)$", re.DOTALL)
+
 log = logging.getLogger("scorewright.sources")
 
 
@@ -86,15 +90,12 @@ class RangeSplit:
 
 
 def checked_query(spark: SparkSession, text: str) -> str:
-    """The runnable statement of a SQL text, or QueryRejected.
-
-    Comments, surrounding white space and one trailing semicolon are removed.
-    """
+    """The SQL text as written, without a final semicolon, or QueryRejected."""
     checks = query_checks(F.lit(text))
-    row = spark.range(1, numPartitions=1).select(checks["body"].alias("body"), checks["reason"].alias("reason")).first()
+    row = spark.range(1, numPartitions=1).select(checks["reason"].alias("reason")).first()
     if row["reason"] is not None:
         raise QueryRejected(f"stored query rejected: {row['reason']}")
-    return row["body"]
+    return _FINAL_SEMICOLON.sub(r"\1", text)
 
 
 def read_query(

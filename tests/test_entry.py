@@ -18,7 +18,6 @@ WITH_SQL = [
     (jobs.model_feature_check, jobs.MODEL_FEATURES_SQL),
     (jobs.score_projection, jobs.PASSENGER_SCORES_SQL),
     (jobs.warehouse_query_scan, jobs.SECOND_HALF_SQL),
-    (jobs.partitioned_warehouse_scan, jobs.ALL_PASSENGERS_SQL),
     (jobs.catalog_query_scan, jobs.HOT_AGENT_SQL),
     (jobs.stored_query_scan, jobs.ALL_PASSENGERS_SQL),
     (jobs.stored_query_full_text_scan, jobs.COMMENTED_COLUMNS_SQL),

@@ -290,3 +290,40 @@ def test_isolation_report_flags_only_changing_runs(spark, setup):
     )
     got = {r["run_id"]: (r["destination_unchanged"], r["source_unchanged"]) for r in report.collect()}
     assert got == {1: (True, True), 2: (True, True), 3: (False, True), 4: (True, True)}
+
+
+@pytest.mark.parametrize("output_type", ["table", "s3"])
+def test_query_that_fails_while_running_keeps_the_old_result(spark, setup, output_type):
+    env, root, db = setup
+    (root / "jobs" / "cast.sql").write_text("select PASSENGERID, cast(FULLNAME as int) as AGE, GENDER from passenger_features")
+    before = fingerprint(spark.table(f"{db}.passenger_scores")), fingerprint(read_csv(spark, str(root / "out"), SCHEMA))
+    request = [(1, settings(query_file="/jobs/cast.sql", output_type=output_type), 1), (2, settings(output_type="none"), 2)]
+    report = replay_requests(spark, spark.createDataFrame(request, "run_id bigint, settings string, submitted_at int"), env)
+    assert sorted(map(tuple, report.collect())) == [(1, False, None), (2, False, None)]
+    assert (fingerprint(spark.table(f"{db}.passenger_scores")), fingerprint(read_csv(spark, str(root / "out"), SCHEMA))) == before
+
+
+def test_reading_the_destination_is_refused_and_its_name_in_a_string_is_not(spark, setup):
+    env, root, db = setup
+    spark.sql(f"CREATE VIEW {db}.old_scores AS SELECT *, 30.0 AS AGE, 'female' AS GENDER FROM {db}.passenger_scores")
+    (root / "jobs" / "view.sql").write_text(f"select * from {db}.old_scores")
+    (root / "jobs" / "own.sql").write_text(f"select _c0 as PASSENGERID, 1 as AGE, 'x' as GENDER from csv.`{root}/out`")
+    (root / "jobs" / "string.sql").write_text("select *, 'passenger_scores' as note from passenger_features")
+    for query, output_type in (("view", "table"), ("own", "s3")):
+        with pytest.raises(RunRejected, match="destination"):
+            run_job(spark, JobSpec.from_settings(settings(query_file=f"/jobs/{query}.sql", output_type=output_type)), env)
+    assert run_job(spark, JobSpec.from_settings(settings(query_file="/jobs/string.sql")), env).written_count > 0
+
+
+@pytest.mark.parametrize("text", ['{"a": 1} x', '{"a": 1}{"b": 2}', "{'a': 1}", '{"a": NaN}', "[1]", '{"a": 1}, {"b": 2}', "null", "", '{"a": 1}]'])
+def test_malformed_settings_fail_in_both_readers(spark, text):
+    row = settings_report(spark.createDataFrame([(1, text)], "run_id int, settings string")).first()
+    assert row["parse_ok"] is False
+    with pytest.raises(SettingsError):
+        parse_settings(text)
+
+
+def test_repeated_settings_key_means_the_same_in_both_readers(spark):
+    text = '{"output_type": "s3", "output_type": "table"}'
+    row = settings_report(spark.createDataFrame([(1, text)], "run_id int, settings string")).first()
+    assert row["output_type"] == parse_settings(text)["output_type"] == "s3"

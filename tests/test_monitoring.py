@@ -68,3 +68,9 @@ def test_fingerprints_ignore_order_and_layout(spark):
     got = fingerprints({"a": a, "b": b, "c": c, "d": d})
     assert got["a"] == got["b"]
     assert got["a"] != got["c"] and got["a"] != got["d"]
+
+
+def test_order_and_number_of_equal_scores_do_not_count_as_changes(spark):
+    one = spark.createDataFrame([(1, 0.1)] * 50 + [(2, 0.3), (2, 0.7), (2, 1e-9)], "k int, s double")
+    other = spark.createDataFrame([(2, 1e-9), (2, 0.7), (2, 0.3)] + [(1, 0.1)] * 80, "k int, s double")
+    assert {r["status"] for r in score_changes(one, other, "k", "s").collect()} == {"unchanged"}

@@ -270,3 +270,19 @@ def test_score_stored_takes_a_root_path(spark, tmp_path, orders_model):
     with pytest.raises(ModelNotFoundError):
         score_stored(df, str(tmp_path / "models"), "orders", "v7")
 
+
+
+def test_very_many_levels(spark):
+    levels = [("1", "code", f"k{i}é", i / 1e6, None) for i in range(120_000)]
+    rows = [("p", "m", *t) for t in levels]
+    terms = spark.createDataFrame(rows, "project_id string, model_id string, class_label string, term string, level string, weight double, fill_value double")
+    model = TermTableStore(terms).load("p", "m")
+    frame = spark.createDataFrame([("k119999é",), ("k7é",), ("none",), (None,)], "code string")
+    got = [r["target_1_PREDICTION"] for r in score(frame, model).collect()]
+    assert got == pytest.approx([1 / (1 + math.exp(-x)) for x in (0.119999, 7e-6, 0, 0)], abs=1e-12)
+
+
+def test_names_with_dots(spark):
+    model = CoefficientModel.from_terms([Term("a.b", "x.y", None, 1.0), Term("c", "(intercept)", None, 0.0)])
+    scored = score(spark.createDataFrame([(1, 0.0)], ["id", "x.y"]), model)
+    assert select_scores(scored, ["id"], ["target_a.b_PREDICTION"]).first()[1] == pytest.approx(0.5)
