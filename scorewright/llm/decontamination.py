@@ -11,16 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.words import plain_words
+from scorewright.llm.words import let, plain_words
 
 #: Distinct windows that may be broadcast, at about 150 bytes each.
 BROADCAST_WINDOWS = 200_000
+#: Distinct first word pairs that the scan looks for before it hashes whole windows; with more, it hashes them all.
+MAX_OPENINGS = 20_000
 
 
-def windows(words: Column, size: int) -> Column:
-    """(start, hash) of every window of ``size`` words; none if there are fewer."""
+def opening(words: Column, start: Column, size: int) -> Column:
+    """Hash of the first two words of the window at ``start`` (from 1), or of its only word."""
+    return F.xxhash64(*(F.get(words, start - 1 + k) for k in range(min(size, 2))))
+
+
+def windows(words: Column, size: int, openings: list[int] | None) -> Column:
+    """(start, hash, found) of every window of ``size`` words that starts like one of the
+    benchmark's; none if there are fewer words. openings: hashes to look for, or None for any."""
     starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice(words, i, size)).alias("hash")))
+    if openings is not None:
+        starts = F.filter(starts, lambda i: opening(words, i, size).isin(openings))
+    return F.transform(starts, lambda i: let(F.slice(words, i, size), lambda w: F.struct(i.alias("start"), F.xxhash64(w).alias("hash"), w.alias("found"))))
 
 
 def _hits(texts: DataFrame, items: DataFrame, size: int) -> DataFrame | None:
@@ -31,12 +41,17 @@ def _hits(texts: DataFrame, items: DataFrame, size: int) -> DataFrame | None:
     starts = F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)
     grams = found.select("item", "length", F.explode(F.transform(starts, lambda i: F.slice("words", i, F.col("length")))).alias("gram"))
     grams = grams.groupBy("length", "gram").agg(F.collect_set("item").alias("items")).withColumn("hash", F.xxhash64("gram"))
+    openings: dict[int, list[int] | None] = dict.fromkeys(lengths)
     if grams.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
+        for n in lengths:
+            known = grams.where(F.col("length") == n).select(opening(F.col("gram"), F.lit(1), n).alias("hash")).distinct()
+            pairs = [r.hash for r in known.limit(MAX_OPENINGS + 1).collect()]
+            openings[n] = pairs if len(pairs) <= MAX_OPENINGS else None
         grams = F.broadcast(grams)
     hits = None
     for length in lengths:
-        scanned = texts.select("id", "variant", "words", F.explode(windows(F.col("words"), length)).alias("at")).select("id", "variant", "words", "at.*")
-        met = scanned.join(grams.where(F.col("length") == length), "hash").where(F.slice("words", F.col("start"), length) == F.col("gram"))
+        scanned = texts.select("id", "variant", F.explode(windows(F.col("words"), length, openings[length])).alias("at")).select("id", "variant", "at.*")
+        met = scanned.join(grams.where(F.col("length") == length), "hash").where("found = gram")
         met = met.select("id", "variant", F.struct((F.col("start") - 1).alias("start"), (F.col("start") - 1 + length).alias("end")).alias("span"), "items")
         hits = met if hits is None else hits.union(met)
     if hits is None:
