@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.llm.tables import written
+
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
     """One star step over links (a, b) with b < a: each node's larger neighbours (or its
@@ -19,16 +21,21 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     return out.where("a != b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
-    """(node, root): the smallest node of each component, for every node but the roots.
+    """Columns a and b: the smallest node b of its component for every node a but the
+    smallest ones themselves.
 
-    links: columns a and b, of any one orderable type. Large and small star steps take
-    turns until nothing changes; each round is cut off by checkpoint()."""
-    now = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
-    seen = None
+    links: columns a and b, of any one orderable type; an earlier result is good input
+    too. Large and small star steps take turns until each component is one star; each
+    round is written to the shared folder."""
+    now = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        seen = state
-        now = _star(_star(now, larger=True), larger=False).checkpoint()
+        now = written(_star(_star(now, larger=True), larger=False))
+        if _settled(now):
+            return now
