@@ -8,7 +8,10 @@ as a saved PipelineModel; ``terms`` reads ``model_root`` as a Parquet table of
 coefficient terms. ``--storage-root`` prefixes the absolute paths named in the
 settings (query file, CSV output). ``--whole-file`` runs the whole stored query
 file instead of its first line; ``--key`` and ``--score`` choose the kept
-columns. Prints one JSON line with the sink, the target and the written row
+columns. ``--connection`` names a JSON file with the warehouse to read from and
+write to: ``options`` of the data source, its ``format`` (default jdbc) and, to
+read in parallel, ``split`` (``column``, ``lower``, ``upper``, ``num_ranges``);
+without it the run uses Spark's catalog. Prints one JSON line with the sink, the target and the written row
 count; a refused run prints the reason and exits with status 2.
 """
 
@@ -23,9 +26,18 @@ from pyspark.sql import SparkSession
 from scorewright.functions.settings import SettingsError
 from scorewright.operators.models import SavedModelStore, TermTableStore
 from scorewright.plans.job import JobEnvironment, JobSpec, RunRejected, run_job
+from scorewright.sources.query import Connection, RangeSplit
 from scorewright.sources.stored import QueryFiles
 
 
+def read_connection(path: str) -> tuple[Connection, RangeSplit | None]:
+    """The warehouse connection and the optional range split that a JSON file describes."""
+    with open(path, encoding="utf-8") as fh:
+        given = json.load(fh)
+    split = given.get("split")
+    return Connection(given["options"], given.get("format", "jdbc")), RangeSplit(**split) if split else None
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="scorewright", description="Score a stored query's rows with a saved model.")
     parser.add_argument("--settings", required=True, help="path of the settings JSON file")
@@ -34,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--whole-file", action="store_true", help="run the whole stored query file")
     parser.add_argument("--key", action="append", help="key column to keep (repeatable; default PASSENGERID)")
     parser.add_argument("--score", action="append", help="score column to keep (repeatable; default target_1_PREDICTION)")
+    parser.add_argument("--connection", default=None, help="path of a JSON file describing the warehouse connection")
     args = parser.parse_args(argv)
 
     with open(args.settings, encoding="utf-8") as fh:
@@ -53,7 +66,8 @@ def main(argv: list[str] | None = None) -> int:
         def models(model_root: str):
             return SavedModelStore(locate(model_root))
 
-    env = JobEnvironment(models=models, queries=QueryFiles(root), locate=locate)
+    conn, split = read_connection(args.connection) if args.connection else (None, None)
+    env = JobEnvironment(models=models, queries=QueryFiles(root), conn=conn, partitioning=split, locate=locate)
     try:
         overrides = {"first_line_only": not args.whole_file}
         if args.key:

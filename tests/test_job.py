@@ -235,6 +235,23 @@ def test_command_line_runs_one_job(tmp_path, sf):
     assert done.returncode == 2
 
 
+def test_command_line_passes_the_connection(tmp_path, monkeypatch):
+    import scorewright.__main__ as cli
+    from scorewright.plans.job import JobResult
+    from scorewright.sources import Connection, RangeSplit
+
+    options = {"url": "jdbc:postgresql://warehouse/db", "user": "made-up"}  # made up; nothing connects
+    split = {"column": "PASSENGERID", "lower": 1, "upper": 100, "num_ranges": 4}
+    (tmp_path / "run.json").write_text(settings())
+    (tmp_path / "both.json").write_text(json.dumps({"options": options, "split": split}))
+    (tmp_path / "plain.json").write_text(json.dumps({"options": options, "format": "warehouse"}))
+    seen = []
+    monkeypatch.setattr(cli, "run_job", lambda spark, spec, env: seen.append((env.conn, env.partitioning)) or JobResult("csv", "/out", 0))
+    for more in ([], ["--connection", str(tmp_path / "both.json")], ["--connection", str(tmp_path / "plain.json")]):
+        assert cli.main(["--settings", str(tmp_path / "run.json"), *more]) == 0
+    assert seen == [(None, None), (Connection(options), RangeSplit(**split)), (Connection(options, "warehouse"), None)]
+
+
 def test_job_serves_a_fitted_pipeline(spark, setup, sf):
     from scorewright.operators.fitted import fit_classifier
 
