@@ -16,7 +16,8 @@ BLANK = r"[ \x09-\x0D]+"
 WINDOW = 5
 #: Shares that are judged by the sketches, and the least distance from the median that counts as unusual.
 RATES = {"symbol_rate": 0.1, "repeat_rate": 0.15, "duplicate_line_rate": 0.3, "word_length": 4.0}
-#: Spreads (upper quartile less median, or median less lower quartile) beyond which a value is unusual.
+#: Spreads beyond which a value is unusual. The spread is the median's distance from the nearer quartile:
+#: junk in up to nearly half of a group moves only the quartile on its own side.
 SPREADS = 8.0
 
 
@@ -78,6 +79,6 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     unusual = F.lit(False)
     for r, least in RATES.items():
         low, middle, high = (F.col(f"of_{r}")[i] for i in range(3))
-        unusual = unusual | (F.col(r) > middle + F.greatest(SPREADS * (high - middle), F.lit(least))) | (F.col(r) < middle - F.greatest(SPREADS * (middle - low), F.lit(least)))
+        unusual = unusual | (F.abs(F.col(r) - middle) > F.greatest(SPREADS * F.least(high - middle, middle - low), F.lit(least)))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return counts.join(limits, own).select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & ~unusual).alias("kept"))
