@@ -111,12 +111,13 @@ def flat(runs: Runs, opened: bool) -> pa.RecordBatch:
     return pa.record_batch([*(pa.array(runs[k]) for k in ("doc", "variant", "start", "length")), anchor], names=["doc", "variant", "start", "length", "anchor"])
 
 
-def matched_runs(docs: DataFrame, find: Finder, across: bool) -> DataFrame:
+def matched_runs(docs: DataFrame, find: Finder, across: bool, crowd: int = 0) -> DataFrame:
     """Runs that repeat as a whole (anchor null) and runs left open (with their anchor).
 
     docs: columns doc, variant, text and whatever else ``find`` reads to list the
     runs of a block of texts. A run that may repeat itself has an odd content hash, all
-    others an even one: such a run stays open even alone."""
+    others an even one: such a run stays open even alone. With ``crowd``, the last bit of
+    an open run's anchor tells whether more than so many open runs share the anchor."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = 4 * parts
 
@@ -140,7 +141,11 @@ def matched_runs(docs: DataFrame, find: Finder, across: bool) -> DataFrame:
         runs = pick(runs, ~through)
         repeated, opened = settle(runs, across)
         yield flat(joined_up(pick(runs, repeated)), opened=False)
-        yield flat(pick(runs, opened | (~repeated & (runs["content"] & 1 == 1))), opened=True)
+        left = pick(runs, opened | (~repeated & (runs["content"] & 1 == 1)))
+        if crowd:
+            _, at, number = np.unique(left["anchor"], return_inverse=True, return_counts=True)
+            left["anchor"] = left["anchor"] & ~1 | (number[at] > crowd)
+        yield flat(left, opened=True)
 
     return docs.mapInArrow(send, PACKED).repartition(parts, "bucket").mapInArrow(meet, RUNS)
 

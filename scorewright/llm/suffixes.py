@@ -10,6 +10,9 @@ sorted deep-shallow:
 * shallow: multikey quicksort whose characters are eight bytes wide, to a fixed depth;
 * deep: groups that still agree there are ordered by blind tries: each node compares
   its members with one leaf and branches by the first difference only.
+
+A phrase in very many texts, each time with other text around it, would bring all of them
+to one task. The windows around such a phrase are dealt out one by one, by their own hash.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from scorewright.llm.repeats import by_document, covered, keyed, matched_runs, r
 GRAM = 32
 SHALLOW = 24
 SORT_BYTES = 1 << 20
+#: Open runs that may meet in one task by their anchor.
+CROWD = 5000
 
 
 def sliding_min(h: np.ndarray, width: int) -> np.ndarray:
@@ -145,7 +150,7 @@ def sorted_suffixes(data: np.ndarray, starts: np.ndarray, width: int, shallow: i
 
 
 def cut_runs(width: int):
-    """The text under each open run, with the run's anchor."""
+    """The text under each open run whose anchor is not crowded, with the run's anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor", "doc", "variant", "start", "length", "piece"]
@@ -155,7 +160,7 @@ def cut_runs(width: int):
                 start, length, anchor, opened = (x.tolist() for x in runs)
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 for s, n, a, o in zip(start, length, anchor, opened, strict=True):
-                    if o:
+                    if o and not a & 1:
                         for column, x in zip(out, (a, doc, variant, s, n, data[s : s + n + width - 1]), strict=True):
                             column.append(x)
             yield pa.record_batch([pa.array(x, t) for x, t in zip(out, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()), strict=True)], names=names)
@@ -163,6 +168,24 @@ def cut_runs(width: int):
     return cut
 
 
+def crowded_windows(width: int):
+    """Lists every window of the open runs with a crowded anchor as a run of its own."""
+
+    def find(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+        chosen = [(start[at], length[at]) for start, length, anchor, opened in run_lists(rows.column("runs")) for at in [opened & (anchor & 1 == 1)]]
+        start, length = (np.concatenate(x).astype(np.int64) for x in zip(*chosen, strict=True))
+        text = np.repeat(np.repeat(np.arange(len(chosen)), [len(x) for x, _ in chosen]), length)
+        start = np.repeat(start - np.cumsum(length) + length, length) + np.arange(len(text))
+        begin = offsets[text] + start
+        hashed = signed(Stretches(BYTE_VALUES[data])(begin, begin + width) & ~np.uint64(1))
+        return {
+            "anchor": hashed, "content": hashed, "doc": rows.column("doc").to_numpy()[text], "variant": rows.column("variant").to_numpy()[text],
+            "start": start.astype(np.int32), "length": np.ones(len(text), np.int32),
+        }
+
+    return find
+
+
 def repeated_windows(rows: dict[str, np.ndarray], pieces: list[bytes], width: int) -> pa.RecordBatch:
     """Windows of these pieces that equal an earlier one, as runs."""
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -252,7 +275,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, id_col: str = "doc_
     a row repeated with the same id and text is the same document (it is no repeat of
     itself). Short texts never match."""
     texts = keyed(docs, id_col, text_col)
-    found = matched_runs(texts.select("doc", "variant", "text"), byte_runs(width), across=False)
+    found = matched_runs(texts.select("doc", "variant", "text"), byte_runs(width), across=False, crowd=CROWD)
     dealt = texts.join(by_document(found, "runs"), ["doc", "variant"], "left")
     pieces = dealt.where(F.exists("runs", lambda r: r["anchor"].isNotNull()))  # all columns: the shuffled texts are reused below
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -261,6 +284,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, id_col: str = "doc_
         .repartition(parts, "anchor").sortWithinPartitions("anchor")
         .mapInArrow(compare_runs(width), found.schema)
     )
+    crowded = pieces.where(F.exists("runs", lambda r: r["anchor"].bitwiseAND(F.lit(1)) == 1))
+    resolved = resolved.union(matched_runs(crowded, crowded_windows(width), across=False))
     kind = texts.schema["row"].dataType.simpleString()
     return dealt.join(by_document(resolved, "more"), ["doc", "variant"], "left").select("text", "row", "runs", "more").mapInArrow(
         without_runs(width, ["row", "kept", "removed", "spans"]), f"row {kind}, kept binary, removed bigint, spans array<struct<start:bigint,end:bigint>>"
