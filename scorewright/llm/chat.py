@@ -40,24 +40,28 @@ def linked_turns(conversations: DataFrame) -> DataFrame:
     return rows.withColumn("parent", F.when(F.col("id") > 1, F.col("id") - 1)).withColumn("score", F.lit(0.0))
 
 
-def climbs(messages: DataFrame) -> list[DataFrame]:
-    """For k = 0, 1, 2...: each message with the one 2**k replies above it (``up``; null above
-    a root), and the number and summed score of the messages from it up to below that one.
+def climbs(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Way up from each message, in passes that double it.
 
-    In the last table every message has reached its root; any left over lead into a circle."""
+    First, for k = 0, 1, 2...: the messages with 2**k or more replies above them, each with
+    the one 2**k above (``up``). Second, all messages that reach a root, with the number
+    (``depth``) and summed ``score`` of the messages on the way, their own included."""
     above = messages.select(F.col("conv_id").alias("c"), F.col("id").alias("parent"), F.lit(True).alias("known"))
     linked = messages.join(above, F.col("conv_id").eqNullSafe(F.col("c")) & (messages["parent"] == above["parent"]), "left")
-    levels = [written(linked.select("conv_id", "id", F.when(F.col("known"), messages["parent"]).alias("up"), F.lit(1).cast("bigint").alias("depth"), "score"))]
-    open_rows = levels[0].where("up is not null").count()
-    while open_rows:
-        low = levels[-1]
-        high = low.select(F.col("conv_id").alias("c"), F.col("id").alias("at"), F.col("up").alias("next"), F.col("depth").alias("d"), F.col("score").alias("s"))
-        met = low.join(high, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("up") == F.col("at")), "left")
-        levels.append(written(met.select("conv_id", "id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("d", F.lit(0))).alias("depth"), (F.col("score") + F.coalesce("s", F.lit(0.0))).alias("score"))))
-        before, open_rows = open_rows, levels[-1].where("up is not null").count()
-        if open_rows == before:  # among messages that reach a root, some do so in every pass
+    state = written(linked.select("conv_id", "id", F.when(F.col("known"), messages["parent"]).alias("up"), F.lit(1).cast("bigint").alias("depth"), "score"))
+    below, reached = state.where("up is not null"), state.where("up is null")
+    levels, left = [], below.count()
+    while left:
+        levels.append(below)
+        # Messages that have reached their root take no further part, except to be met by those below them.
+        high = below.unionByName(reached).select(F.col("conv_id").alias("c"), F.col("id").alias("at"), F.col("up").alias("next"), F.col("depth").alias("d"), F.col("score").alias("s"))
+        met = below.join(high, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("up") == F.col("at")))
+        state = written(met.select("conv_id", "id", F.col("next").alias("up"), (F.col("depth") + F.col("d")).alias("depth"), (F.col("score") + F.col("s")).alias("score")))
+        below, reached = state.where("up is not null"), reached.unionByName(state.where("up is null"))
+        before, left = left, below.count()
+        if left == before:  # only circles: of messages below a root, some reach it in every pass
             break
-    return levels
+    return levels, reached
 
 
 def branches(messages: DataFrame, best: int = 1) -> DataFrame:
@@ -65,14 +69,14 @@ def branches(messages: DataFrame, best: int = 1) -> DataFrame:
     ``back`` counts from the leaf (0) up to the root.
 
     Branches rank by mean score, longer ones first among equals, then by the leaf's id."""
-    levels = climbs(messages)
-    replied = levels[0].where("up is not null").select(F.col("conv_id").alias("c"), F.col("up").alias("parent")).distinct()
-    leaves = levels[-1].where("up is null").join(replied, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("id") == F.col("parent")), "left_anti")
+    levels, reached = climbs(messages)
+    replied = messages.select(F.col("conv_id").alias("c"), "parent").distinct()
+    leaves = reached.join(replied, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("id") == F.col("parent")), "left_anti")
     rank = Window.partitionBy("conv_id").orderBy(F.desc(F.col("score") / F.col("depth")), F.desc("depth"), "id")
     chosen = leaves.withColumn("place", F.row_number().over(rank)).where(F.col("place") <= best)
     path = chosen.select("conv_id", F.col("id").alias("leaf"), "place", "id", F.lit(0).cast("bigint").alias("back"))
-    for k in reversed(range(len(levels) - 1)):
-        up = levels[k].where("up is not null").select(F.col("conv_id").alias("c"), F.col("id").alias("at"), "up")
+    for k in reversed(range(len(levels))):
+        up = levels[k].select(F.col("conv_id").alias("c"), F.col("id").alias("at"), "up")
         higher = path.join(up, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("id") == F.col("at")))
         path = written(path.unionByName(higher.select("conv_id", "leaf", "place", F.col("up").alias("id"), (F.col("back") + 2**k).alias("back"))))
     return path
