@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.sqltext import query_checks
 
-# A semicolon with only white space and comments after it.
-_FINAL_SEMICOLON = re.compile(r";((?:\s|--[^\n]*|/\*.*?\*/)*)$", re.DOTALL)
+# What a statement is made of: quoted text and names, comments, semicolons, anything else.
+_PARTS = re.compile(r"""(?P<quoted>'(?:[^'\\]|\\.|'')*+'|"(?:[^"]|"")*+"|`(?:[^`]|``)*+`)|(?P<comment>--[^\n]*|/\*.*?\*/)|(?P<end>;)|\S""", re.DOTALL)
 
 log = logging.getLogger("scorewright.sources")
 
@@ -89,13 +89,23 @@ class RangeSplit:
         return preds
 
 
+def without_final_semicolon(text: str) -> str:
+    """The text without a semicolon after which only white space and comments follow.
+    Semicolons inside quoted texts, names and comments stay."""
+    final = None
+    for part in _PARTS.finditer(text):
+        if part.lastgroup != "comment":
+            final = part if part.lastgroup == "end" else None
+    return text if final is None else text[: final.start()] + text[final.end() :]
+
+
 def checked_query(spark: SparkSession, text: str) -> str:
     """The SQL text as written, without a final semicolon, or QueryRejected."""
     checks = query_checks(F.lit(text))
     row = spark.range(1, numPartitions=1).select(checks["reason"].alias("reason")).first()
     if row["reason"] is not None:
         raise QueryRejected(f"stored query rejected: {row['reason']}")
-    return _FINAL_SEMICOLON.sub(r"\1", text)
+    return without_final_semicolon(text)
 
 
 def read_query(
