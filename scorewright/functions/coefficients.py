@@ -120,32 +120,50 @@ def _category_weight(column: str, levels: Mapping[str, float]) -> Column:
     return F.coalesce(F.try_element_at(bucket, text), F.lit(0.0))
 
 
-def linear_sums(terms: Sequence[Term], columns: Sequence[str]) -> dict[str, Column]:
-    """One linear-sum expression per class label over the given input columns."""
+def resolved_features(terms: Sequence[Term], columns: Sequence[str]) -> dict[str, str]:
+    """The input column of every feature the terms name, or MissingFeatureError."""
     resolved = resolve_features(feature_names(terms), columns)
     missing = [f for f, c in resolved.items() if c is None]
     if missing:
         raise MissingFeatureError(missing)
+    return resolved
+
+
+def class_parts(terms: Sequence[Term], label: str, resolved: Mapping[str, str]) -> list[tuple[str, Column]]:
+    """What the terms of one class add to its sum, each with its input column: numeric
+    terms one by one, then all levels of a column together."""
+    parts: list[tuple[str, Column]] = []
+    levels_by_column: dict[str, dict[str, float]] = {}
+    for t in terms:
+        if t.class_label != label or t.is_intercept:
+            continue
+        column = resolved[t.term]
+        if t.is_category:
+            levels = levels_by_column.setdefault(column, {})
+            levels[t.level] = levels.get(t.level, 0.0) + t.weight
+        else:
+            parts.append((column, F.lit(t.weight) * _numeric_value(column, t.fill_value)))
+    return parts + [(c, _category_weight(c, lv)) for c, lv in levels_by_column.items()]
+
+
+def linear_sums(terms: Sequence[Term], columns: Sequence[str]) -> dict[str, Column]:
+    """One linear-sum expression per class label over the given input columns."""
+    resolved = resolved_features(terms, columns)
     sums: dict[str, Column] = {}
     for label in class_labels(terms):
-        parts: list[Column] = []
-        intercept = 0.0
-        levels_by_column: dict[str, dict[str, float]] = {}
-        for t in terms:
-            if t.class_label != label:
-                continue
-            if t.is_intercept:
-                intercept += t.weight
-            elif t.is_category:
-                col_levels = levels_by_column.setdefault(resolved[t.term], {})
-                col_levels[t.level] = col_levels.get(t.level, 0.0) + t.weight
-            else:
-                parts.append(F.lit(t.weight) * _numeric_value(resolved[t.term], t.fill_value))
-        parts.extend(_category_weight(c, lv) for c, lv in levels_by_column.items())
-        sums[label] = reduce(lambda a, b: a + b, parts, F.lit(intercept))
+        intercept = sum(t.weight for t in terms if t.class_label == label and t.is_intercept)
+        sums[label] = reduce(lambda a, b: a + b, (part for _, part in class_parts(terms, label, resolved)), F.lit(float(intercept)))
     return sums
 
 
+def feature_parts(terms: Sequence[Term], columns: Sequence[str], label: str) -> dict[str, Column]:
+    """What each input column as a whole adds to the sum of one class."""
+    parts: dict[str, Column] = {}
+    for column, part in class_parts(terms, label, resolved_features(terms, columns)):
+        parts[column] = parts[column] + part if column in parts else part
+    return parts
+
+
 def probabilities(sums: Mapping[str, Column]) -> dict[str, Column]:
     """Class probabilities from per-label linear sums (logistic or softmax)."""
     labels = list(sums)

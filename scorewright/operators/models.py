@@ -22,13 +22,16 @@ an unknown id raises ``ModelNotFoundError`` before any data is scored.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.coefficients import (
@@ -88,11 +91,14 @@ class CoefficientModel(Transformer, DefaultParamsReadable, DefaultParamsWritable
         pattern = self.getOrDefault(self.outputPattern)
         return {label: output_column(label, pattern) for label in self.labels()}
 
+    def class_scores(self, columns: Sequence[str]) -> dict[str, Column]:
+        """The probability of each class as an expression over the given input columns."""
+        return probabilities(linear_sums(self.get_terms(), columns))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         outputs = self.output_columns()
         check_no_clash(dataset.columns, outputs.values())
-        probs = probabilities(linear_sums(self.get_terms(), dataset.columns))
-        return dataset.withColumns({outputs[label]: p for label, p in probs.items()})
+        return dataset.withColumns({outputs[label]: p for label, p in self.class_scores(dataset.columns).items()})
 
 
 def check_no_clash(columns, outputs) -> None:
@@ -107,6 +113,15 @@ class ModelStore(Protocol):
     def load(self, project_id: str, model_id: str) -> Transformer: ...
 
 
+@dataclass(frozen=True)
+class ModelVersion:
+    """One saved version of a coefficient model."""
+
+    saved_at: datetime
+    model_id: str
+    model: CoefficientModel
+
+
 class TermTableStore:
     """Coefficient models held as a table of terms."""
 
@@ -137,6 +152,13 @@ class TermTableStore:
         return CoefficientModel.from_terms(terms, self.output_pattern)
 
 
+    def versions(self, project_id: str) -> list[ModelVersion]:
+        """All versions of a project, in the order in which they were saved (those saved
+        at the same moment by model id)."""
+        saved = self.terms_table.where(F.col("project_id") == F.lit(project_id)).groupBy("model_id").agg(F.max("created_at").alias("saved_at")).collect()
+        return sorted((ModelVersion(r["saved_at"], r["model_id"], self.load(project_id, r["model_id"])) for r in saved), key=lambda v: (v.saved_at, v.model_id))
+
+
 class SavedModelStore:
     """Saved ``PipelineModel`` directories at ``<root>/<project_id>/<model_id>``."""
 

@@ -148,12 +148,12 @@ _PASSENGER_SUM = """(
            WHEN 'BOOKING_AGENT' THEN p.BOOKING_AGENT WHEN 'CABIN' THEN p.CABIN
            WHEN 'TICKETREF' THEN p.TICKETREF WHEN 'FULLNAME' THEN p.FULLNAME
            WHEN 'PCLASS' THEN CAST(p.PCLASS AS VARCHAR) END AS t) v
-  WHERE m.project_id = '{project}' AND m.model_id = '{model}' AND m.class_label = '{label}'
+  WHERE m.project_id = '{project}' AND m.model_id = {model} AND m.class_label = '{label}'
 )"""
 
 
 def _logistic_sql(columns: str, model_id: str, source: str = "passenger_features") -> str:
-    linear = _PASSENGER_SUM.format(project="voyage_outcome", model=model_id, label="1")
+    linear = _PASSENGER_SUM.format(project="voyage_outcome", model=f"'{model_id}'", label="1")
     return f"SELECT {columns}, 1e0 / (1e0 + exp(-{linear})) AS target_1_PREDICTION FROM {source} p"
 
 
@@ -178,9 +178,9 @@ LATEST_ROW_SCORES_SQL = _logistic_sql(
 MULTICLASS_SCORES_SQL = f"""
 WITH s AS (
   SELECT p.PASSENGERID,
-         {_PASSENGER_SUM.format(project='travel_purpose', model='mc1', label='leisure')} AS l,
-         {_PASSENGER_SUM.format(project='travel_purpose', model='mc1', label='business')} AS b,
-         {_PASSENGER_SUM.format(project='travel_purpose', model='mc1', label='family')} AS f
+         {_PASSENGER_SUM.format(project='travel_purpose', model="'mc1'", label='leisure')} AS l,
+         {_PASSENGER_SUM.format(project='travel_purpose', model="'mc1'", label='business')} AS b,
+         {_PASSENGER_SUM.format(project='travel_purpose', model="'mc1'", label='family')} AS f
   FROM passenger_features p)
 SELECT PASSENGERID,
        exp(l) / (exp(l) + exp(b) + exp(f)) AS target_leisure_PREDICTION,
