@@ -1,6 +1,9 @@
-"""Operators over DataFrames: models and stores, scoring, previews and caching, sinks and counts."""
+"""Operators over DataFrames: models and stores, scoring and its reasons, judging models and inputs,
+previews and caching, sinks, published tables and counts."""
 
-from scorewright.operators.fitted import fit_classifier
+from scorewright.operators.drift import feature_drift
+from scorewright.operators.evaluation import evaluate_versions, ranking_quality, score_as_of
+from scorewright.operators.fitted import fit_amount, fit_classifier
 from scorewright.operators.models import (
     CoefficientModel,
     ModelNotFoundError,
@@ -9,6 +12,9 @@ from scorewright.operators.models import (
     TermTableStore,
 )
 from scorewright.operators.monitoring import calibration, fingerprints, run_summary, score_changes
+from scorewright.operators.publishing import publish, update_published, versions
+from scorewright.operators.reasons import score_reasons
+from scorewright.operators.recalibration import recalibrated
 from scorewright.operators.results import cached, preview, top_rows
 from scorewright.operators.scoring import feature_check, score, score_stored, select_scores
 from scorewright.operators.sinks import read_csv, write_counted, write_csv, write_table
@@ -21,17 +27,27 @@ __all__ = [
     "TermTableStore",
     "cached",
     "calibration",
+    "evaluate_versions",
     "feature_check",
+    "feature_drift",
     "fingerprints",
+    "fit_amount",
     "fit_classifier",
     "preview",
+    "publish",
+    "ranking_quality",
     "read_csv",
+    "recalibrated",
     "run_summary",
     "score",
+    "score_as_of",
     "score_changes",
+    "score_reasons",
     "score_stored",
     "select_scores",
     "top_rows",
+    "update_published",
+    "versions",
     "write_counted",
     "write_csv",
     "write_table",

@@ -1,7 +1,8 @@
 """Scoring: apply a model to every row and keep the columns the result needs.
 
 ``score`` keeps every input row and column and appends one probability column
-per class, named ``target_<label>_PREDICTION``. Scoring is a projection: no row
+per class, named ``target_<label>_PREDICTION``, or for a model that predicts an
+amount the one column ``target_PREDICTION``. Scoring is a projection: no row
 is dropped, de-duplicated or reordered, and no shuffle is added, so the scored
 table keeps the partitioning of its source.
 """
@@ -12,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from scorewright.operators.models import (
     check_no_clash,
 )
 
+#: Score column of a model that predicts an amount.
+AMOUNT = "target_PREDICTION"
+
 
 def coefficient_stages(model: Transformer) -> list[CoefficientModel] | None:
     """The CoefficientModel stages of a model, or None if it is something else."""
@@ -52,19 +57,20 @@ def output_columns(model: Transformer, pattern: str = DEFAULT_PATTERN) -> list[s
     stages = coefficient_stages(model)
     if stages is not None:
         return [c for s in stages for c in s.output_columns().values()]
-    return [pattern.format(label=str(i)) for i in range(_num_classes(model))]
+    predictor = _predictor(model)
+    if isinstance(predictor, RegressionModel):
+        return [AMOUNT]
+    return [pattern.format(label=str(i)) for i in range(int(predictor.numClasses))]
 
 
-def _classifier(model: Transformer):
+def _predictor(model: Transformer):
+    """The stage of a fitted model that gives probabilities or an amount."""
     stages = model.stages if isinstance(model, PipelineModel) else [model]
     for stage in reversed(stages):
-        if getattr(stage, "numClasses", None) is not None and hasattr(stage, "getProbabilityCol"):
+        classifies = getattr(stage, "numClasses", None) is not None and hasattr(stage, "getProbabilityCol")
+        if classifies or isinstance(stage, RegressionModel):
             return stage
-    raise ValueError("model has no probability output")
-
-
-def _num_classes(model: Transformer) -> int:
-    return int(_classifier(model).numClasses)
+    raise ValueError("model has no probability or amount as output")
 
 
 def missing_features(model: Transformer, columns: Sequence[str]) -> list[str]:
@@ -76,7 +82,7 @@ def missing_features(model: Transformer, columns: Sequence[str]) -> list[str]:
 
 
 def score(df: DataFrame, model: Transformer, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Every input row and column, plus one probability column per class."""
+    """Every input row and column, plus one probability column per class, or the predicted amount."""
     stages = coefficient_stages(model)
     if stages is not None:
         missing = missing_features(model, df.columns)
@@ -87,9 +93,13 @@ def score(df: DataFrame, model: Transformer, pattern: str = DEFAULT_PATTERN) ->
         return df
     outputs = output_columns(model, pattern)
     check_no_clash(df.columns, outputs)
-    probability = vector_to_array(F.col(_classifier(model).getProbabilityCol()))
-    scored = model.transform(df)
-    return scored.select(*[quoted(c) for c in df.columns], *[probability[i].alias(o) for i, o in enumerate(outputs)])
+    predictor = _predictor(model)
+    if isinstance(predictor, RegressionModel):
+        values = [quoted(predictor.getPredictionCol())]
+    else:
+        probability = vector_to_array(F.col(predictor.getProbabilityCol()))
+        values = [probability[i] for i in range(len(outputs))]
+    return model.transform(df).select(*[quoted(c) for c in df.columns], *[v.alias(o) for v, o in zip(values, outputs)])
 
 
 def score_stored(df: DataFrame, store: ModelStore | str, project_id: str, model_id: str) -> DataFrame:

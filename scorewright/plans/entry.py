@@ -129,7 +129,7 @@ def order_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Linear sum of one passenger row under one model and class, from the term table.
-_PASSENGER_SUM = """(
+PASSENGER_SUM = """(
   SELECT coalesce(sum(CASE
     WHEN m.term = '(intercept)' THEN m.weight
     WHEN m.level IS NULL THEN m.weight * coalesce(
@@ -153,7 +153,7 @@ _PASSENGER_SUM = """(
 
 
 def _logistic_sql(columns: str, model_id: str, source: str = "passenger_features") -> str:
-    linear = _PASSENGER_SUM.format(project="voyage_outcome", model=f"'{model_id}'", label="1")
+    linear = PASSENGER_SUM.format(project="voyage_outcome", model=f"'{model_id}'", label="1")
     return f"SELECT {columns}, 1e0 / (1e0 + exp(-{linear})) AS target_1_PREDICTION FROM {source} p"
 
 
@@ -178,9 +178,9 @@ LATEST_ROW_SCORES_SQL = _logistic_sql(
 MULTICLASS_SCORES_SQL = f"""
 WITH s AS (
   SELECT p.PASSENGERID,
-         {_PASSENGER_SUM.format(project='travel_purpose', model="'mc1'", label='leisure')} AS l,
-         {_PASSENGER_SUM.format(project='travel_purpose', model="'mc1'", label='business')} AS b,
-         {_PASSENGER_SUM.format(project='travel_purpose', model="'mc1'", label='family')} AS f
+         {PASSENGER_SUM.format(project='travel_purpose', model="'mc1'", label='leisure')} AS l,
+         {PASSENGER_SUM.format(project='travel_purpose', model="'mc1'", label='business')} AS b,
+         {PASSENGER_SUM.format(project='travel_purpose', model="'mc1'", label='family')} AS f
   FROM passenger_features p)
 SELECT PASSENGERID,
        exp(l) / (exp(l) + exp(b) + exp(f)) AS target_leisure_PREDICTION,

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,6 +34,27 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)")
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and stored on the shared folder: later uses read
+    them, see the same rows in the same partitions, and survive lost executors."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
+@contextmanager
+def stored(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``df``, written once to a folder of their own on the shared storage for
+    the length of the block."""
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/scorewright/result-{uuid.uuid4().hex}"
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """One run's folder and catalog database."""

@@ -344,3 +344,14 @@ def test_repeated_settings_key_means_the_same_in_both_readers(spark):
     text = '{"output_type": "s3", "output_type": "table"}'
     row = settings_report(spark.createDataFrame([(1, text)], "run_id int, settings string")).first()
     assert row["output_type"] == parse_settings(text)["output_type"] == "s3"
+
+
+def test_a_finished_run_leaves_no_copy_of_its_result(spark, sf):
+    import glob
+
+    from scorewright.workspace import shared_root
+
+    copies = f"{shared_root(spark).removeprefix('file:')}/scorewright/result-*"
+    before = set(glob.glob(copies))
+    entry.batch_scoring_job(spark, sf)
+    assert set(glob.glob(copies)) <= before
