@@ -7,16 +7,19 @@ describes. The ``*_SQL`` constants state the same results in DuckDB's dialect.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewright.functions.literals import literal_rows
 from scorewright.operators.drift import feature_drift
-from scorewright.operators.evaluation import evaluate_versions, score_as_of
+from scorewright.operators.evaluation import evaluate_versions, ranking_quality, score_as_of
+from scorewright.operators.features import known_outcomes, plain, repaired
 from scorewright.operators.fitted import fit_amount, fit_classifier
-from scorewright.operators.models import SavedModelStore
-from scorewright.operators.publishing import update_published
+from scorewright.operators.models import CoefficientModel, SavedModelStore
+from scorewright.operators.publishing import publish, update_published
 from scorewright.operators.reasons import score_reasons
 from scorewright.operators.recalibration import recalibrated
 from scorewright.operators.scoring import AMOUNT, score, score_stored
@@ -39,6 +42,11 @@ UNION ALL SELECT * FROM d
 """
 
 
+def newest_scores(scored: DataFrame) -> DataFrame:
+    """One row per passenger: the score of the row loaded last, the highest of several. Null keys are one passenger."""
+    return scored.groupBy(KEY).agg(F.max(F.struct("LOADED_AT", SCORE))[SCORE].alias(SCORE))
+
+
 def rescore_delivery(passengers: DataFrame, model: Transformer, since: datetime, name: str) -> str | None:
     """Bring the published score table ``name`` up to date after a delivery.
 
@@ -46,8 +54,7 @@ def rescore_delivery(passengers: DataFrame, model: Transformer, since: datetime,
     the score of the row loaded last (of several, the highest), in place of all earlier ones.
     Returns the new version of the table, or None when nothing was delivered."""
     delivered = passengers.where(F.col("LOADED_AT") >= F.lit(since).cast(passengers.schema["LOADED_AT"].dataType))
-    newest = F.max(F.struct("LOADED_AT", SCORE))[SCORE]
-    return update_published(score(delivered, model).groupBy(KEY).agg(newest.alias(SCORE)), name, KEY)
+    return update_published(newest_scores(score(delivered, model)), name, KEY)
 
 
 _VERSIONS = """v AS (
@@ -177,3 +184,86 @@ def regression_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     store = SavedModelStore(new_workspace(spark, "fare_model").path("/models"))
     store.save(fit_amount(passengers, fare, FARE_FEATURES[:3], FARE_FEATURES[3:]), "fares", "tree")
     return score_stored(passengers, store, "fares", "tree").select(KEY, "FARE", *FARE_FEATURES, AMOUNT)
+
+
+# Scores of repaired rows: the newest of each passenger, none without a key.
+CLEAN_SCORES_SQL = """
+WITH passengers AS (
+  SELECT * REPLACE (
+    CASE WHEN lower(trim(GENDER)) IN ('f', 'female') THEN 'female' ELSE GENDER END AS GENDER,
+    CASE WHEN upper(trim(EMBARK_PORT)) IN ('NVR', 'KSL') THEN upper(trim(EMBARK_PORT)) ELSE EMBARK_PORT END AS EMBARK_PORT,
+    CASE WHEN AGE BETWEEN 0 AND 120 THEN AGE END AS AGE, CASE WHEN FARE BETWEEN 0 AND 1000 THEN FARE END AS FARE)
+  FROM passenger_features WHERE PASSENGERID IS NOT NULL),
+s AS (SELECT p.PASSENGERID, p.LOADED_AT, 1e0 / (1e0 + exp(-{sum})) AS target_1_PREDICTION FROM passengers p)
+SELECT PASSENGERID, target_1_PREDICTION FROM s
+QUALIFY row_number() OVER (PARTITION BY PASSENGERID ORDER BY LOADED_AT DESC, target_1_PREDICTION DESC) = 1
+""".format(sum=PASSENGER_SUM.format(project="voyage_outcome", model="'m202503'", label="1"))
+
+
+def score_clean(passengers: DataFrame, model: CoefficientModel, scores: str, quarantine: str) -> None:
+    """Publish one score per passenger from repaired features; rows without a key go, as they came, to ``quarantine``.
+
+    GENDER and EMBARK_PORT match the model's levels ignoring case and outer spaces, and F is
+    female; ages outside 0 to 120 and fares outside 0 to 1000 count as missing."""
+    publish(passengers.where(F.col(KEY).isNull()), quarantine)
+    clean = repaired(passengers.where(F.col(KEY).isNotNull()), model, {"AGE": (0, 120), "FARE": (0, 1000)}, {"GENDER": {"f": "female"}})
+    publish(newest_scores(score(clean, model)), scores)
+
+
+def clean_passenger_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trustworthy outcome score per passenger from the raw feature extract."""
+    ws = new_workspace(spark, "clean")
+    model = model_store(spark, data_dir).load(*OUTCOME_MODEL)
+    score_clean(table(spark, data_dir, "passenger_features"), model, ws.table("passenger_scores"), ws.table("passengers_without_key"))
+    return spark.table(ws.table("passenger_scores"))
+
+
+def retrain(passengers: DataFrame, serving: Transformer, store: SavedModelStore, model_id: str, since: datetime) -> dict:
+    """Train a new outcome model, test it against the one in service and say whether it should replace it.
+
+    Test rows are those with a known outcome booked at or after ``since``; training rows are all
+    others, but for passengers who also have a test row. The candidate is saved as ``model_id``
+    and tested as read back. It is better if it ranks the test rows better; it is not trained,
+    and not better, when the training rows hold one outcome only."""
+    labelled = passengers.where("OUTCOME is not null").withColumn("_label", F.col("OUTCOME") == 1)
+    later = F.col("BOOKED_AT") >= F.lit(since).cast(passengers.schema["BOOKED_AT"].dataType)
+    test = labelled.where(later)
+    train = labelled.where(~later).join(test.select(KEY).distinct(), KEY, "left_anti")
+    kinds = train.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("_label").alias("labels")).first()
+    models = {"service": serving}
+    if kinds["labels"] == 2:
+        store.save(fit_classifier(train, F.col("_label"), OUTCOME_NUMERIC, OUTCOME_CATEGORICAL), OUTCOME_MODEL[0], model_id)
+        models["candidate"] = store.load(OUTCOME_MODEL[0], model_id)
+    scored = [score(test, m).select(F.lit(name).alias("model"), F.col(SCORE), "_label") for name, m in models.items()]
+    auc = {r["model"]: r["auc"] for r in ranking_quality(reduce(DataFrame.unionByName, scored), ["model"], SCORE, "_label").collect()}
+    service, candidate = auc.get("service"), auc.get("candidate")
+    better = candidate is not None and service is not None and candidate > service
+    return {"training_rows": kinds["rows"], "test_rows": test.count(), "service_auc": service, "candidate_auc": candidate, "replaced": better}
+
+
+def model_retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the outcome model on bookings before August 2025 and keep the better version in service."""
+    ws = new_workspace(spark, "retraining")
+    serving = model_store(spark, data_dir).load(*OUTCOME_MODEL)
+    result = retrain(table(spark, data_dir, "passenger_features"), serving, SavedModelStore(ws.path("/models")), "retrained", datetime(2025, 8, 1))
+    in_service = "retrained" if result["replaced"] else OUTCOME_MODEL[1]
+    publish(literal_rows(spark, [(OUTCOME_MODEL[0], in_service)], "project_id string, model_id string"), ws.table("models_in_service"))
+    return literal_rows(spark, [tuple(result.values())], "training_rows bigint, test_rows bigint, service_auc double, candidate_auc double, replaced boolean")
+
+
+# Outcomes of an agent's earlier bookings that were loaded before each booking.
+AGENT_HISTORY_SQL = """
+WITH p AS (SELECT *, nullif(lower(trim(BOOKING_AGENT)), '') AS agent, row_number() OVER () AS row FROM passenger_features),
+h AS (SELECT agent, greatest(BOOKED_AT, LOADED_AT) AS known, OUTCOME = 1 AS y FROM p WHERE OUTCOME IS NOT NULL AND agent IS NOT NULL)
+SELECT any_value(p.PASSENGERID) AS PASSENGERID, any_value(p.BOOKING_AGENT) AS BOOKING_AGENT, any_value(p.BOOKED_AT) AS BOOKED_AT,
+       count(h.y) AS agent_outcomes, avg(CAST(h.y AS DOUBLE)) AS agent_outcome_rate
+FROM p LEFT JOIN h ON p.agent = h.agent AND h.known < p.BOOKED_AT GROUP BY p.row
+"""
+
+
+def agent_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passenger with the record of their booking agent as known when they booked."""
+    agent = F.nullif(plain(F.col("BOOKING_AGENT")), F.lit(""))
+    known = F.greatest("BOOKED_AT", "LOADED_AT")
+    rows = table(spark, data_dir, "passenger_features").select(KEY, "BOOKING_AGENT", "BOOKED_AT", "LOADED_AT", "OUTCOME")
+    return known_outcomes(rows, agent, "BOOKED_AT", known, F.col("OUTCOME") == 1, ("agent_outcomes", "agent_outcome_rate")).drop("LOADED_AT", "OUTCOME")

@@ -16,7 +16,7 @@ from rowcheck import assert_same_rows
 from scorewright.functions.coefficients import Term
 from scorewright.operators.drift import feature_drift
 from scorewright.operators.evaluation import evaluate_versions, ranking_quality, score_as_of
-from scorewright.operators.models import CoefficientModel, ModelVersion
+from scorewright.operators.models import CoefficientModel, ModelVersion, SavedModelStore
 from scorewright.operators.publishing import bucket_of, publish, update_published, versions
 from scorewright.operators.reasons import score_reasons
 from scorewright.operators.recalibration import recalibrated
@@ -33,6 +33,8 @@ def test_jobs_match_sql(spark, sf, duck):
     assert_same_rows(jobs.point_in_time_scoring(spark, sf), duck.sql(jobs.POINT_IN_TIME_SQL))
     assert_same_rows(jobs.passenger_score_reasons(spark, sf), duck.sql(jobs.SCORE_REASONS_SQL))
     assert_same_rows(jobs.feature_drift_report(spark, sf), duck.sql(jobs.FEATURE_DRIFT_SQL))
+    assert_same_rows(jobs.clean_passenger_scoring(spark, sf), duck.sql(jobs.CLEAN_SCORES_SQL))
+    assert_same_rows(jobs.agent_history_features(spark, sf), duck.sql(jobs.AGENT_HISTORY_SQL))
     # Sums taken in another order tell some equal scores apart.
     assert_same_rows(jobs.model_version_evaluation(spark, sf), duck.sql(jobs.VERSION_EVALUATION_SQL), digits=6)
 
@@ -268,3 +270,29 @@ def test_the_chosen_saved_pipeline_scores(spark, sf):
     got = jobs.saved_pipeline_score(spark, sf)
     assert got.count() == entry.table(spark, sf, "passenger_features").count()
     assert got.groupBy("PCLASS", "GENDER").agg(F.countDistinct("target_1_PREDICTION").alias("n")).where("n > 1").count() == 0
+
+
+def test_rows_without_a_key_are_set_aside_unchanged(spark):
+    model = CoefficientModel.from_terms([Term("1", "gender", "female", 1.0), Term("1", "EMBARK_PORT", "NVR", 2.0), Term("1", "AGE", None, 0.1, 30.0), Term("1", "FARE", None, 0.01, 10.0)])
+    at = datetime(2025, 5, 1)
+    raw = [
+        (Decimal(1), " F ", "nvr", 999.0, 5.0, at), (Decimal(2), "FEMALE", " NVR", -1.0, 5.0, at), (Decimal(3), "female", "NVR", 30.0, 5.0, at),
+        (Decimal(3), "male", "x", 1.0, 1.0, at - timedelta(1)), (None, " F ", "nvr", 999.0, 5e6, at), (None, " F ", "nvr", 999.0, 5e6, at)]
+    frame = spark.createDataFrame(raw, "PASSENGERID decimal(38,0), GENDER string, EMBARK_PORT string, AGE double, FARE double, LOADED_AT timestamp_ntz")
+    ws = new_workspace(spark, "clean")
+    jobs.score_clean(frame, model, ws.table("scores"), ws.table("quarantine"))
+    got = {r[0]: r[1] for r in spark.table(ws.table("scores")).collect()}
+    assert set(got) == {Decimal(1), Decimal(2), Decimal(3)} and len(set(got.values())) == 1
+    assert rows(spark.table(ws.table("quarantine"))) == Counter(raw[4:])
+
+
+def test_a_candidate_needs_both_outcomes_and_must_be_better(spark, sf, tmp_path):
+    passengers = entry.table(spark, sf, "passenger_features")
+    store, serving = SavedModelStore(str(tmp_path)), entry.model_store(spark, sf).load(*entry.OUTCOME_MODEL)
+    one_sided = passengers.where("BOOKED_AT >= '2025-08-01' or OUTCOME = 1")
+    got = jobs.retrain(one_sided, serving, store, "none", datetime(2025, 8, 1))
+    assert got["candidate_auc"] is None and got["replaced"] is False and got["service_auc"] > 0.6
+    got = jobs.retrain(passengers, serving, store, "new", datetime(2025, 8, 1))
+    test = passengers.where("OUTCOME is not null and BOOKED_AT >= '2025-08-01'")
+    assert got["test_rows"] == test.count()
+    assert got["candidate_auc"] >= 0.70 and got["replaced"] == (got["candidate_auc"] > got["service_auc"])
