@@ -52,6 +52,13 @@ class ByteNetwork:
         r = np.random.default_rng(seed)
         return cls(*(x.astype(np.float32) for x in (r.normal(0, 1, (256, SIZE)), r.normal(0, (WIDTH * SIZE) ** -0.5, (WIDTH * SIZE, FILTERS)), np.zeros(FILTERS), r.normal(0, FILTERS**-0.5, FILTERS), np.zeros(1))))
 
+    @classmethod
+    def undecided(cls) -> ByteNetwork:
+        """A network that gives every text the same chance."""
+        network = cls.new(seed=0)
+        network.weights[:] = 0
+        return network
+
     def pooled(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Strongest response of each filter in each chunk, and its place."""
         seen = np.ascontiguousarray(self.letters[data]).reshape(len(data), -1)
@@ -111,7 +118,8 @@ def spread_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label: Column | str = "quality", text_col: str = "text") -> ByteNetwork:
     """Learn from a bounded sample: TEXTS_PER_LABEL labelled texts of each label, chosen by
-    a hash of their id, and CHUNKS_PER_TEXT chunks of each."""
+    a hash of their id, and CHUNKS_PER_TEXT chunks of each. Without texts of both labels
+    there is nothing to tell apart: every text then scores 0.5."""
     named = labels.select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label")).where("id is not null")
     chosen = None
     for value in (0, 1):
@@ -120,7 +128,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", labe
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     sample = texts.join(F.broadcast(chosen), "id").select("text", "label").mapInArrow(spread_chunks, "chunk binary, label int").toPandas()
     if sample["label"].nunique() < 2:
-        raise ValueError("both labels are needed to learn from")
+        return ByteNetwork.undecided()
     sample = sample.sort_values(["label", "chunk"])
     data = np.frombuffer(b"".join(sample["chunk"]), np.uint8).reshape(-1, CHUNK)
     return ByteNetwork.new(seed=7).fit(data, sample["label"].to_numpy())
