@@ -3,6 +3,9 @@
 Each text gets a few counts. Fixed minimum rules reject what no collection wants; all
 other limits come from quantile sketches of the counts per language and source, which
 merge across tasks, so an unusual but consistent source is judged by its own measure.
+Short texts vary more than long ones, so each has sketches per length as well. Where a
+group is too small or too uniform to set a limit, its sketch is merged with those of its
+language, and then with all.
 """
 
 from __future__ import annotations
@@ -11,14 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.words import let
+from scorewright.workspace import kept
 
 BLANK = r"[ \x09-\x0D]+"
 WINDOW = 5
-#: Shares that are judged by the sketches, and the least distance from the median that counts as unusual.
-RATES = {"symbol_rate": 0.1, "repeat_rate": 0.15, "duplicate_line_rate": 0.3, "word_length": 4.0}
+#: Shares too large for their group reject a text, as does an unusual word length in either direction. All are
+#: judged by their logarithm, so a share's usual size is that among the texts that have any.
+SHARES = ("symbol_rate", "repeat_rate", "duplicate_line_rate")
+RATES = (*SHARES, "word_length")
 #: Spreads beyond which a value is unusual. The spread is the median's distance from the nearer quartile:
 #: junk in up to nearly half of a group moves only the quartile on its own side.
-SPREADS = 8.0
+SPREADS = 4.0
+#: Values from which a group's own quantiles are trusted.
+LEAST_VALUES = 50
 
 
 def repeated_words(words: Column, size: int = WINDOW) -> Column:
@@ -58,27 +66,58 @@ def text_counts(text: Column) -> Column:
         repeated_words(t["words"]).alias("n_repeat_words")))
 
 
+def limits_by_group(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Median and spread of each rate for every combination of ``keys``.
+
+    Groups are the combination itself, then all rows that share its keys but the last, and
+    so on; those with fewer than ``LEAST_VALUES`` values or without a spread do not count.
+    The median is that of the smallest group and the spread the widest of any, so that many
+    copies of one text do not make all others unusual; all rows together are only asked
+    last. Null where not even they have a spread."""
+    sketches = kept(counts.groupBy(*keys).agg(*(F.kll_sketch_agg_double(r).alias(r) for r in RATES)))
+    out = sketches.select(*(F.col(k).alias(f"of_{k}") for k in keys))
+    for level in range(len(keys), -1, -1):
+        merged = sketches.groupBy(*keys[:level]).agg(*(F.kll_merge_agg_double(r).alias(r) for r in RATES))
+
+        def usual(rate: str, least: int) -> Column:
+            quartiles = let(F.kll_sketch_get_quantile_double(rate, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))), lambda q: F.struct(
+                q[1].alias("median"), F.least(q[2] - q[1], q[1] - q[0]).alias("spread")))
+            found = F.when(F.kll_sketch_get_n_double(rate) >= least, quartiles)
+            return F.when(found["spread"] > 0, found)
+
+        found = merged.select(*(F.col(k).alias(f"in_{k}") for k in keys[:level]), *(usual(r, LEAST_VALUES if level else 1).alias(f"{r}_{level}") for r in RATES))
+        same = F.lit(True)
+        for k in keys[:level]:
+            same = same & F.col(f"of_{k}").eqNullSafe(F.col(f"in_{k}"))
+        out = out.join(found, same, "left").drop(*(f"in_{k}" for k in keys[:level]))
+    levels = range(len(keys), -1, -1)
+    return out.select(*(f"of_{k}" for k in keys), *(F.struct(
+        F.coalesce(*(F.col(f"{r}_{level}")["median"] for level in levels)).alias("median"),
+        F.coalesce(F.greatest(*(F.col(f"{r}_{level}")["spread"] for level in levels[:-1])), F.col(f"{r}_0")["spread"]).alias("spread")).alias(f"of_{r}") for r in RATES))
+
+
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """Judge every text by fixed minimum rules and by limits from its own group.
 
     Returns one row per input row: ``id``, the counts of ``text_counts``, ``base_failed``
     (fewer than 10 words, or over a fifth of the words repeated) and ``kept``. A text that
     passes the base rules is kept unless one of its rates lies far outside the middle half
-    of its group; null group values form groups of their own, and null texts have no words."""
+    of its group among texts of like length. ``groups`` go from wide to narrow; null group values form groups of their
+    own, and null texts have no words. A rate that hardly varies anywhere rejects nothing."""
     named = [F.col(f"`{g}`").alias(f"group_{i}") for i, g in enumerate(groups)]
     counts = docs.select(F.col(f"`{id_col}`").alias("id"), *named, text_counts(F.col(f"`{text_col}`")).alias("x")).select("id", *(f"group_{i}" for i in range(len(groups))), "x.*")
     n, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
     rates = {"symbol_rate": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)), "repeat_rate": F.col("n_repeat_words") / n, "duplicate_line_rate": F.col("n_dup_lines") / lines, "word_length": F.col("word_chars") / n}
-    counts = counts.withColumns(rates).checkpoint()  # counted once, read for the sketches and for the verdicts
-    keys = [f"group_{i}" for i in range(len(groups))]
-    sketches = counts.groupBy(*keys).agg(*(F.kll_sketch_agg_double(r).alias(r) for r in RATES))
-    limits = sketches.select(*(F.col(k).alias(f"of_{k}") for k in keys), *(F.kll_sketch_get_quantile_double(r, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"of_{r}") for r in RATES))
+    logs = {r: F.ln(F.nullif(value, F.lit(0.0))) for r, value in rates.items()}
+    counts = kept(counts.withColumns({**logs, "doublings": F.floor(F.log2(n))}))  # counted once, read for the sketches and for the verdicts
+    keys = ["doublings", *(f"group_{i}" for i in range(len(groups)))]
     own = F.lit(True)
     for k in keys:
         own = own & F.col(k).eqNullSafe(F.col(f"of_{k}"))
     unusual = F.lit(False)
-    for r, least in RATES.items():
-        low, middle, high = (F.col(f"of_{r}")[i] for i in range(3))
-        unusual = unusual | (F.abs(F.col(r) - middle) > F.greatest(SPREADS * F.least(high - middle, middle - low), F.lit(least)))
+    for r in RATES:
+        distance = F.col(r) - F.col(f"of_{r}")["median"]
+        distance = distance if r in SHARES else F.abs(distance)
+        unusual = unusual | F.coalesce(distance > SPREADS * F.col(f"of_{r}")["spread"], F.lit(False))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return counts.join(limits, own).select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & ~unusual).alias("kept"))
+    return counts.join(limits_by_group(counts, keys), own).select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & ~unusual).alias("kept"))
