@@ -3,7 +3,8 @@
 Each text is split into pieces by the usual pattern for these vocabularies. Every
 distinct piece is encoded once: it starts as one token per byte, and a recursive query
 joins its token positions with the merge table and contracts the leftmost pair of the
-smallest rank until no pair is left. Decoding joins ids with the vocabulary and
+smallest rank until no pair is left. In long pieces, such as texts without spaces, one step
+contracts every occurrence of that pair. Decoding joins ids with the vocabulary and
 aggregates the tokens' bytes in order; what a piece's ids decode to is kept beside them,
 so that encoding also returns each text as its ids give it back.
 """
@@ -30,6 +31,8 @@ SPACES = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202
 #: Pieces remembered between batches, at about 200 bytes each.
 REMEMBERED = 400_000
 CHUNK = 25_000
+#: Bytes from which a piece is long.
+LONG = 500
 
 ENCODE = """
 WITH RECURSIVE contracted(step, piece, toks) AS (
@@ -49,6 +52,54 @@ WITH RECURSIVE contracted(step, piece, toks) AS (
 SELECT piece, arg_max(toks, step) AS ids FROM contracted GROUP BY piece ORDER BY piece
 """
 
+#: Equal pairs are contracted together from left to right, every second one where they overlap. That is what
+#: contracting them one by one gives, unless a new token could then join a neighbour under a smaller rank. If one
+#: can, the step is taken back and only its first pair contracted; merges.alone marks tokens that might join the
+#: start of their own next occurrence, which the outcome would not show.
+ENCODE_LONG = """
+WITH RECURSIVE contracted(piece, toks, before, first, last) USING KEY (piece) AS (
+    SELECT piece, list(tok ORDER BY place), NULL::INTEGER[], 0::BIGINT, -1 FROM start GROUP BY piece
+    UNION ALL
+    (WITH smallest AS MATERIALIZED (
+        SELECT piece, merged AS best, CASE WHEN bool_or(alone) THEN [min(place)] ELSE list(place ORDER BY place) FILTER ((place - island) % 2 = 0) END AS places
+        FROM (
+            SELECT *, min(place) OVER (PARTITION BY piece, place - number) AS island
+            FROM (
+                SELECT *, row_number() OVER (PARTITION BY piece ORDER BY place) AS number
+                FROM (
+                    SELECT piece, merged, any_value(alone) AS alone, unnest(list(place)) AS place
+                    FROM (
+                        SELECT piece, unnest(range(1, len(toks))) AS place,
+                            unnest(list_transform(list_zip(toks[:-2], toks[2:]), lambda x: (x[1]::BIGINT << 20) | x[2])) AS pair
+                        FROM contracted
+                    ) JOIN merges USING (pair)
+                    GROUP BY piece, merged
+                    QUALIFY merged = min(merged) OVER (PARTITION BY piece)
+                )
+            )
+        )
+        GROUP BY piece, merged
+    ), steps AS MATERIALIZED (
+        SELECT c.*, best, places, c.before IS NOT NULL AND best < c.last AS back FROM contracted c JOIN smallest s ON s.piece = c.piece
+    ), many AS (
+        SELECT piece, list(coalesce(best, tok) ORDER BY place) AS toks
+        FROM (SELECT piece, unnest(range(1, len(toks) + 1)) AS place, unnest(toks) AS tok FROM steps WHERE NOT back AND len(places) > 32)
+        LEFT JOIN (SELECT piece, unnest(places) AS place, best FROM steps WHERE NOT back AND len(places) > 32) USING (piece, place)
+        ANTI JOIN (SELECT piece, unnest(places) + 1 AS place FROM steps WHERE NOT back AND len(places) > 32) USING (piece, place)
+        GROUP BY piece
+    )
+    SELECT piece, before[:first - 1] || [last] || before[first + 2:], NULL, first, last FROM steps WHERE back
+    UNION ALL
+    SELECT piece, flatten(list_transform(list_zip([-1::BIGINT] || places, places || [len(toks) + 1]),
+        lambda x: toks[x[1] + 2 : x[2] - 1] || CASE WHEN x[2] > len(toks) THEN [] ELSE [best] END)),
+        CASE WHEN len(places) > 1 THEN toks END, places[1], best
+    FROM steps WHERE NOT back AND len(places) <= 32
+    UNION ALL
+    SELECT piece, many.toks, steps.toks, places[1], best FROM steps JOIN many USING (piece))
+)
+SELECT piece, toks AS ids FROM contracted ORDER BY piece
+"""
+
 DECODE = """
 SELECT text, unhex(string_agg(hex, '' ORDER BY place)) AS bytes
 FROM ids JOIN tokens USING (id) GROUP BY text ORDER BY text
@@ -100,9 +151,10 @@ class Encoder:
             raise ValueError("a vocabulary may have a million tokens at most")
         ranks = self.ranks
         merges = [((ranks[t[:i]] << 20) | ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        alone = {rank for t, rank in ranks.items() if any(ranks.get(t + t[:i], rank) < rank for i in range(1, len(t)))}
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "preserve_insertion_order": "false"})
         for name, columns in (
-            ("merges", {"pair": pa.array([m[0] for m in merges], pa.int64()), "merged": pa.array([m[1] for m in merges], pa.int32())}),
+            ("merges", {"pair": pa.array([m[0] for m in merges], pa.int64()), "merged": pa.array([m[1] for m in merges], pa.int32()), "alone": [m[1] in alone for m in merges]}),
             ("tokens", {"id": pa.array(list(ranks.values()), pa.int32()), "hex": [t.hex() for t in ranks]}),
         ):
             self.db.register("loaded", pa.table(columns))
@@ -115,12 +167,12 @@ class Encoder:
         self.known: dict[str, int] = {}
         self.ids, self.ends, self.decoded = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [np.zeros(0, object)]
 
-    def contract(self, pieces: list[bytes]) -> pa.ListArray:
+    def contract(self, pieces: list[bytes], query: str) -> pa.ListArray:
         """Token ids of each piece."""
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         self.db.register("start", pa.table({"piece": np.repeat(np.arange(len(pieces)), sizes), "place": place, "tok": self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]}))
-        return self.db.sql(ENCODE).to_arrow_table().column("ids").combine_chunks()
+        return self.db.sql(query).to_arrow_table().column("ids").combine_chunks()
 
     def learn(self, pieces: list[str]) -> None:
         """Encode pieces that are not known yet."""
@@ -128,14 +180,16 @@ class Encoder:
             chunk = pieces[at : at + CHUNK]
             raw = [p.encode() for p in chunk]
             whole = [self.ranks.get(p) for p in raw]
-            split = [i for i, rank in enumerate(whole) if rank is None]
-            order = [i for i, rank in enumerate(whole) if rank is not None] + split
+            split = [i for i, rank in enumerate(whole) if rank is None and len(raw[i]) < LONG]
+            long = [i for i, rank in enumerate(whole) if rank is None and len(raw[i]) >= LONG]
+            order = [i for i, rank in enumerate(whole) if rank is not None] + split + long
             ids = [np.array([r for r in whole if r is not None], np.int32)]
             lengths = [np.ones(len(ids[0]), np.int64)]
-            if split:
-                found = self.contract([raw[i] for i in split])
-                ids.append(found.flatten().to_numpy())
-                lengths.append(np.diff(found.offsets.to_numpy()))
+            for group, query in ((split, ENCODE), (long, ENCODE_LONG)):
+                if group:
+                    found = self.contract([raw[i] for i in group], query)
+                    ids.append(found.flatten().to_numpy())
+                    lengths.append(np.diff(found.offsets.to_numpy()))
             base = len(self.known)
             self.known.update((chunk[i], base + k) for k, i in enumerate(order))
             ends = np.cumsum(np.concatenate(lengths))
