@@ -24,7 +24,7 @@ from scorewright.operators.reasons import score_reasons
 from scorewright.operators.recalibration import recalibrated
 from scorewright.operators.scoring import AMOUNT, score, score_stored
 from scorewright.plans.entry import KEY, OUTCOME_CATEGORICAL, OUTCOME_MODEL, OUTCOME_NUMERIC, PASSENGER_SUM, SCORE, model_score, model_store, table
-from scorewright.workspace import new_workspace
+from scorewright.workspace import new_workspace, stored
 
 # The outcome score of each passenger loaded since the given moment: that of the newest row, the highest of several.
 DELIVERED_SCORES_SQL = """
@@ -228,12 +228,14 @@ def retrain(passengers: DataFrame, serving: Transformer, store: SavedModelStore,
     labelled = passengers.where("OUTCOME is not null").withColumn("_label", F.col("OUTCOME") == 1)
     later = F.col("BOOKED_AT") >= F.lit(since).cast(passengers.schema["BOOKED_AT"].dataType)
     test = labelled.where(later)
-    train = labelled.where(~later).join(test.select(KEY).distinct(), KEY, "left_anti")
-    kinds = train.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("_label").alias("labels")).first()
+    earlier = labelled.where(~later).join(test.select(KEY).distinct(), KEY, "left_anti")
     models = {"service": serving}
-    if kinds["labels"] == 2:
-        store.save(fit_classifier(train, F.col("_label"), OUTCOME_NUMERIC, OUTCOME_CATEGORICAL), OUTCOME_MODEL[0], model_id)
-        models["candidate"] = store.load(OUTCOME_MODEL[0], model_id)
+    # Fitting reads its rows many times: they are chosen once and stored, with what the model needs.
+    with stored(earlier.select(*OUTCOME_NUMERIC, *OUTCOME_CATEGORICAL, "_label")) as train:
+        kinds = train.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("_label").alias("labels")).first()
+        if kinds["labels"] == 2:
+            store.save(fit_classifier(train, F.col("_label"), OUTCOME_NUMERIC, OUTCOME_CATEGORICAL), OUTCOME_MODEL[0], model_id)
+            models["candidate"] = store.load(OUTCOME_MODEL[0], model_id)
     scored = [score(test, m).select(F.lit(name).alias("model"), F.col(SCORE), "_label") for name, m in models.items()]
     auc = {r["model"]: r["auc"] for r in ranking_quality(reduce(DataFrame.unionByName, scored), ["model"], SCORE, "_label").collect()}
     service, candidate = auc.get("service"), auc.get("candidate")

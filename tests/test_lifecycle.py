@@ -296,3 +296,16 @@ def test_a_candidate_needs_both_outcomes_and_must_be_better(spark, sf, tmp_path)
     test = passengers.where("OUTCOME is not null and BOOKED_AT >= '2025-08-01'")
     assert got["test_rows"] == test.count()
     assert got["candidate_auc"] >= 0.70 and got["replaced"] == (got["candidate_auc"] > got["service_auc"])
+
+
+def test_fitting_does_not_choose_the_training_rows_again(spark, sf, tmp_path, monkeypatch):
+    plans, fit = [], jobs.fit_classifier
+
+    def spy(train, *args):
+        plans.append(train._jdf.queryExecution().toString())
+        return fit(train, *args)
+
+    monkeypatch.setattr(jobs, "fit_classifier", spy)
+    serving = entry.model_store(spark, sf).load(*entry.OUTCOME_MODEL)
+    jobs.retrain(entry.table(spark, sf, "passenger_features"), serving, SavedModelStore(str(tmp_path)), "new", datetime(2025, 8, 1))
+    assert len(plans) == 1 and "Join" not in plans[0]
