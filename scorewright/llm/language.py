@@ -28,10 +28,6 @@ from scorewright.workspace import shared_root, stored
 
 ORDER = 4
 GAP = 0x20
-#: The sequence that every text starts with, and no other place has.
-START = sum(GAP << 16 * k for k in range(ORDER))
-#: About how many training texts set the bound for rejection.
-CALIBRATION_TEXTS = 2000
 #: Sequences that a worker remembers the scores of (as a power of two).
 REMEMBERED = 18
 
@@ -221,9 +217,9 @@ def fit_languages(docs: DataFrame, lang: Column, text: Column) -> LanguageModel:
     Every sequence of every language is kept, so the model grows with the texts (more and
     more slowly, as new ones get rare). Its folder stays, since the model reads it.
 
-    Texts that need more bits per character than nearly all of a bounded sample of the
-    training texts are later marked as not accepted. Without any text to learn from, no
-    language is known and every text is ``und``."""
+    Texts that need over one bit per character more than 99 % of all training texts are later
+    marked as not accepted. Without any text to learn from, no language is known and every
+    text is ``und``."""
     rows = docs.select(lang.alias("lang"), text.alias("text")).where("lang is not null and text is not null")
     found = rows.mapInArrow(count, "lang string, sequence bigint, n bigint").groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
     follow = F.shiftrightunsigned("sequence", 16).alias("sequence")
@@ -233,7 +229,6 @@ def fit_languages(docs: DataFrame, lang: Column, text: Column) -> LanguageModel:
         if not languages:
             return LanguageModel([])
         number = F.array_position(F.lit(languages), F.col("lang")) - 1
-        texts = level.where(F.col("sequence") == START).agg(F.sum("n")).first()[0]
         discounts, tables = [], []
         for k in range(ORDER, 0, -1):
             rare = {r["lang"]: (r["once"], r["twice"]) for r in level.groupBy("lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()}
@@ -251,6 +246,6 @@ def fit_languages(docs: DataFrame, lang: Column, text: Column) -> LanguageModel:
             counts = counts.union(table)
         counts.mapInArrow(hashed, "part int, hash bigint, n bigint, kinds bigint").orderBy("part", "hash").write.parquet(folder)
     model = LanguageModel(languages, folder, tuple(discounts), 1 / (characters + 1))
-    share = F.pmod(F.xxhash64("text"), F.lit(texts)) < CALIBRATION_TEXTS
-    usual = identify(rows.select("text").where(share).distinct(), model).where("language != 'und'").agg(F.percentile_approx("entropy", 0.99, 10_000)).first()[0]
+    # Rounded entropies take few different values, whose counts are all that the exact percentile needs.
+    usual = identify(rows.select("text"), model).where("language != 'und'").agg(F.percentile(F.round("entropy", 3), 0.99)).first()[0]
     return model if usual is None else replace(model, accepted=usual + 1)

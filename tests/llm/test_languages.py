@@ -74,3 +74,12 @@ def test_rare_sequences_count(spark):
     docs = spark.createDataFrame([*common, ("zyxwv", "yy")], "text string, lang string")
     found = identify(spark.createDataFrame([("zyxwv",)], "text string"), fit_languages(docs, F.col("lang"), F.col("text"))).first()
     assert found["language"] == "yy" and found["accepted"]
+
+
+def test_all_training_texts_set_the_bound_for_acceptance(spark):
+    r = random.Random(8)
+    texts = [("".join(r.choice("abcdefghijklmnop ") for _ in range(r.randint(1, 30))), r.choice(["xx", "yy"])) for _ in range(5000)]
+    docs = spark.createDataFrame([*texts, *texts[:500]], "text string, lang string")
+    model = fit_languages(docs, F.col("lang"), F.col("text"))
+    needed = [x["entropy"] for x in identify(docs.select("text"), model).where("language != 'und'").collect()]
+    assert model.accepted == pytest.approx(np.percentile(needed, 99) + 1, abs=1e-3)
