@@ -13,7 +13,8 @@ no edit with each other can only be as similar as wanted if both are that close
 Copies that do share edits also share shingles which few texts hold. So where one sketch
 leaves texts of several classes, they meet again by their rarest shingles, of which two
 texts as similar as wanted always share one: all with all where few texts hold a shingle,
-and by way of a lead where many do.
+and by way of a lead where many do. That joins most of them, and texts that are in different
+classes even then are compared with each other after all, so no link is left out.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ SKETCHES = 16
 PICKED = 3
 SHINGLE = 5
 NODE = "struct<doc:bigint,variant:int>"
-#: A shingle that no more texts hold brings all of them together in pairs, one that more hold brings each to their lead.
+#: A shingle that no more texts hold brings all of them together in pairs, one that more hold first brings each to their lead.
 FEW = 16
+#: Texts of larger groups meet in squares of about this width, so that a group is spread over many tasks.
+SQUARE = 1024
 #: Shingles are counted by the first bits of their hash; the counts only order them, so shared places do no harm.
 COUNTED_BITS, CHUNK = 20, 1 << 14
 
@@ -193,12 +196,12 @@ def rarest(digits: np.ndarray, least: float):
     return marks
 
 
-def possible_pairs(texts: DataFrame, digits: np.ndarray, least: float) -> DataFrame:
+def possible_pairs(marks: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) of texts of different classes that may be as similar as ``least``, going by a
-    rare shingle that both hold and by their shingle counts.
+    rare shingle that both hold and by their shingle counts. Where many texts hold a shingle,
+    these are only the pairs with a lead: ``other_pairs`` gives the rest.
 
-    texts: columns own, node, root (its class) and text."""
-    marks = written(texts.mapInArrow(rarest(digits, least), f"own double, node {NODE}, root {NODE}, shingles bigint, shingle bigint, place bigint, short boolean"))
+    marks: the rarest shingles of each text."""
     held = marks.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct("own", "node", "root", "shingles", "place")).alias("lead")).where("n > 1")
     text = F.struct("shingles", "node", "root", "place")
     few = marks.join(held.where(F.col("n") <= FEW).select("shingle"), "shingle")
@@ -211,6 +214,30 @@ def possible_pairs(texts: DataFrame, digits: np.ndarray, least: float) -> DataFr
     return met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
 
 
+def other_pairs(marks: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) that may be as similar as ``least`` among the texts that share a rare
+    shingle with many others and are still of different classes.
+
+    links: the class b of each text a that has one by now. Of each such pair, one text at least
+    is outside the largest class under the shingle, so only those are paired with all."""
+    placed = marks.join(links.toDF("node", "now"), "node", "left").withColumn("root", F.coalesce("now", "node"))
+    sizes = placed.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    held = sizes.groupBy("shingle").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest")).where((F.col("n") > FEW) & (F.col("n") > F.col("largest.n")))
+    many = placed.join(held, "shingle").withColumn("outside", F.col("root") != F.col("largest.root"))
+    rows, columns = F.ceil((F.col("n") - F.col("largest.n")) / SQUARE), F.ceil(F.col("n") / SQUARE)
+    text = F.struct("shingles", "node", "root", "place", "outside")
+    one_of = lambda number: F.pmod(F.xxhash64("node"), number)
+    each_of = lambda number: F.explode(F.sequence(F.lit(0).cast("bigint"), number - 1))
+    some = many.where("outside").select("shingle", text.alias("x"), one_of(rows).alias("row"), each_of(columns).alias("column"))
+    every = many.select("shingle", text.alias("y"), one_of(columns).alias("column"), each_of(rows).alias("row"))
+    # At the first shingle that two texts share, all others that they share come later in both.
+    shared = F.least(F.col("x.shingles") - F.col("x.place"), F.col("y.shingles") - F.col("y.place"))
+    enough = shared >= F.lit(least / (1 + least)) * (F.col("x.shingles") + F.col("y.shingles")) - 1e-6
+    once = ~F.col("y.outside") | (F.col("x.node") > F.col("y.node"))
+    met = some.join(every, ["shingle", "row", "column"]).where((F.col("x.root") != F.col("y.root")) & once & enough)
+    return met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of near-duplicates of every document.
 
@@ -265,7 +292,10 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, id_col: str = "d
     links, tried = components(links.union(compared(pairs))), tried.union(pairs)
 
     left = texts.join(own, "node").join(unsettled().select("own.node", "own.root").distinct(), "node")
-    found = compared(written(possible_pairs(left, digits, least).join(tried, ["a", "b"], "left_anti")))
+    marks = written(left.mapInArrow(rarest(digits, least), f"own double, node {NODE}, root {NODE}, shingles bigint, shingle bigint, place bigint, short boolean"))
+    pairs = written(possible_pairs(marks, least).join(tried, ["a", "b"], "left_anti"))
+    links, tried = components(links.union(compared(pairs))), tried.union(pairs)
+    found = compared(written(other_pairs(marks, links, least).join(tried, ["a", "b"], "left_anti")))
     roots = components(links.union(found)).toDF("node", "root")
     ranked = distinct.select(*same, F.struct("one.doc", "one.variant").alias("node")).join(roots, "node", "left").select(*same, F.coalesce("root", "node").alias("root"))
     return sketches.select("doc", "variant", *same).join(ranked, same, "left").select(

@@ -52,3 +52,24 @@ def test_copies_with_a_true_link_are_found(spark, monkeypatch, most):
     assert not any(joined[i] and not linked[i] for i in joined)
     assert sum(joined[i] for i in joined if linked[i]) >= 0.95 * sum(linked)
     assert pairs.value < 10 * len(texts)
+
+
+def test_links_between_texts_that_are_far_from_every_lead(spark):
+    """Made-up copies of one text, each with 30 words in a row changed: only those changed at nearly the same place are alike."""
+    rng = random.Random(9)
+    base, texts = rng.choices(WORDS, k=400), []
+    for i in range(120):
+        start = i % 4 * 95 + rng.randrange(60)
+        texts.append(" ".join(base[:start] + rng.choices(WORDS, k=30) + base[start + 30 :]))
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    found, begins, _ = shingles(data, np.cumsum([0] + [len(t) for t in texts]))
+    parts = [found[a:b] for a, b in zip(begins[:-1], begins[1:])]
+    wanted = list(range(len(texts)))
+    for i in wanted[:]:
+        for j in range(i):
+            if wanted[i] != wanted[j] and aligned(parts[i], parts[j], 0.8) >= 0.8:
+                low, high = sorted((wanted[i], wanted[j]))
+                wanted = [low if x == high else x for x in wanted]
+    assert 1 < len(set(wanted)) < 20
+    got = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)).collect()
+    assert {r["doc"]: r["class_id"] for r in got} == dict(enumerate(wanted))
