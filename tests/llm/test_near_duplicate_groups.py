@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from scorewright.llm import order_minhash
-from scorewright.llm.order_minhash import aligned, near_duplicate_classes, shingles
+from scorewright.llm.order_minhash import aligned, keep_one_of_each_class, near_duplicate_classes, shingles
 
 WORDS = [f"w{i}" for i in range(5000)]
 
@@ -71,5 +71,6 @@ def test_links_between_texts_that_are_far_from_every_lead(spark):
                 low, high = sorted((wanted[i], wanted[j]))
                 wanted = [low if x == high else x for x in wanted]
     assert 1 < len(set(wanted)) < 20
-    got = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)).collect()
-    assert {r["doc"]: r["class_id"] for r in got} == dict(enumerate(wanted))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    assert {r["doc"]: r["class_id"] for r in near_duplicate_classes(docs).collect()} == dict(enumerate(wanted))
+    assert sorted(r["doc_id"] for r in keep_one_of_each_class(docs).collect()) == sorted(set(wanted))
