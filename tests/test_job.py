@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.coefficients import Term
 from scorewright.functions.settings import SettingsError, missing_keys, parse_settings, sink_for
 from scorewright.operators.models import CoefficientModel, SavedModelStore
+from scorewright.operators.monitoring import fingerprints
 from scorewright.operators.sinks import read_csv
 from scorewright.plans import entry
 from scorewright.plans.job import JobEnvironment, JobSpec, RunRejected, run_interactive, run_job
@@ -310,6 +312,31 @@ def test_isolation_report_flags_only_changing_runs(spark, setup):
     assert got == {1: (True, True), 2: (True, True), 3: (False, True), 4: (True, True)}
 
 
+def test_isolation_report_reads_rows_again_only_where_they_may_have_changed(spark, setup, monkeypatch):
+    from scorewright.plans import replay
+
+    env, root, db = setup
+    passengers = spark.table("passenger_features")
+    views = iter([passengers, passengers, passengers.where("PCLASS = 1"), passengers.where("PCLASS = 1")])
+    read = Counter()
+
+    def counted(frames):
+        read.update(k for k, df in frames.items() if "modificationTime" not in df.columns)
+        return fingerprints(frames)
+
+    monkeypatch.setattr(replay, "fingerprints", counted)
+    runs = [(1, settings(model_id="nope"), 1), (2, settings(), 2), (3, settings(output_type="Table"), 3)]
+    report = replay.isolation_report(
+        spark,
+        spark.createDataFrame(runs, "run_id bigint, settings string, submitted_at int"),
+        env,
+        destinations={"table": lambda: spark.table(f"{db}.passenger_scores"), "csv": lambda: read_csv(spark, str(root / "out"), SCHEMA)},
+        sources={"view": lambda: next(views), "values": lambda: spark.createDataFrame([(1,)], "x int")},
+    )
+    assert sorted(map(tuple, report.collect())) == [(1, True, True), (2, False, False), (3, True, True)]
+    assert read == {"destination:table": 2, "destination:csv": 1, "source:view": 2, "source:values": 4}
+
+
 @pytest.mark.parametrize("output_type", ["table", "s3"])
 def test_query_that_fails_while_running_keeps_the_old_result(spark, setup, output_type):
     env, root, db = setup

@@ -70,6 +70,32 @@ def test_fingerprints_ignore_order_and_layout(spark):
     assert got["a"] != got["c"] and got["a"] != got["d"]
 
 
+def test_files_show_every_change_of_a_table(spark, tmp_path):
+    from scorewright.operators.monitoring import files_read, fingerprints
+
+    path = str(tmp_path / "scores [1]")
+    spark.range(5, numPartitions=2).write.parquet(path)
+    table = spark.read.parquet(path.replace("[", "\\[").replace("]", "\\]"))
+    first = fingerprints({"files": files_read(table)})
+    assert files_read(table).count() == 2 and fingerprints({"files": files_read(table.where("id > 1"))}) == first
+    spark.range(1, numPartitions=1).write.mode("append").parquet(path)
+    assert files_read(table).count() == 3 and fingerprints({"files": files_read(table)}) != first
+
+
+def test_tables_that_can_change_without_their_files_list_none(spark, tmp_path):
+    from scorewright.operators.monitoring import files_read
+    from scorewright.workspace import new_workspace
+
+    spark.range(5).write.parquet(str(tmp_path / "t"))
+    table, rows = spark.read.parquet(str(tmp_path / "t")), spark.createDataFrame([(1,)], "id bigint")
+    parts = new_workspace(spark, "parts").table("parts")
+    table.withColumn("part", F.lit(1)).write.partitionBy("part").saveAsTable(parts)
+    table.createOrReplaceTempView("files_and_more")
+    within = spark.sql("SELECT * FROM files_and_more WHERE id IN (SELECT max(id) FROM files_and_more)")
+    for df in (rows, table.union(rows), within, spark.table(parts)):
+        assert files_read(df) is None
+
+
 def test_order_and_number_of_equal_scores_do_not_count_as_changes(spark):
     one = spark.createDataFrame([(1, 0.1)] * 50 + [(2, 0.3), (2, 0.7), (2, 1e-9)], "k int, s double")
     other = spark.createDataFrame([(2, 1e-9), (2, 0.7), (2, 0.3)] + [(1, 0.1)] * 80, "k int, s double")
