agent_history_features: match bookings with outcomes per agent and day, moving each row once

Symptom: The record of a booking agent was computed by shuffling one row per agent and moment four times, and then joining the result to every booking.
Evidence: On 0.08 GB of input the job wrote 238 MB and read 290 MB of shuffle data, at 455 CPU seconds a GB. Almost every booking has a moment of its own, so counting per moment saved next to nothing.
Fix: Running totals now cover one row per agent and day. Within a day, each booking meets the outcomes of its own agent in one window, so the join by moment is gone. Outcomes known at the same moment are still summed up before they move, which keeps bulk loads small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 762 -> 639 s, shuffle 2.43 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.86 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 438 -> 377 MB; at 6 GB of input CPU 3103 -> 2294 s, shuffle 14.91 -> 8.58 GB, spill 1.17 -> 0.00 GB, read 4.27 -> 5.18 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 1644 -> 604 MB; with hot keys, at 1 GB of input CPU 751 -> 652 s, shuffle 2.42 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.86 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 505 -> 377 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.coefficients import quoted, resolved_features
@@ -43,14 +43,22 @@ def known_outcomes(rows: DataFrame, group: Column, moment: str, known_from: Colu
     (first name) and the share of true ones (second name, null when there are none).
 
     A row's outcome counts for all rows of the group with a moment after ``known_from``; rows
-    with a null outcome count for none. Rows of the null group have no record. Rows are
-    reduced to counts per group and moment, and these are summed up range by range, so a
-    group with most of the rows is spread over many tasks."""
-    marked = rows.select("*", group.alias("_group"))
-    at = lambda c, true, n: marked.where(F.col("_group").isNotNull()).select("_group", c.alias("_at"), true.cast("bigint").alias("_true"), n.cast("bigint").alias("_n"))
-    events = at(known_from, F.coalesce(outcome, F.lit(False)), outcome.isNotNull()).unionByName(at(F.col(moment), F.lit(0), F.lit(0)))
-    tallies = events.where("_at is not null").groupBy("_group", "_at").agg(F.sum("_true").alias("_true"), F.sum("_n").alias("_n"))
-    history = running_totals(tallies, ["_group"], "_at", ["_true", "_n"]).select("_group", F.col("_at").alias("_then"), "_true_before", "_n_before")
-    found = marked.join(history, (marked["_group"] == history["_group"]) & (F.col(moment) == F.col("_then")), "left")
-    count = F.coalesce("_n_before", F.lit(0))
-    return found.select(*(marked[f"`{c}`"] for c in rows.columns), count.alias(names[0]), F.when(count > 0, F.col("_true_before") / count).alias(names[1]))
+    with a null outcome count for none. Rows of the null group have no record. Moments are
+    dates or timestamps. Outcomes are first summed up per group and day, for what was known
+    when a day began. Then each row meets only the outcomes of its own group and day: whole
+    rows move once, and a group with most of the rows is spread over as many tasks as it has days."""
+    marked, at, none = rows.withColumn("_group", group), F.col(f"`{moment}`"), F.lit(0).cast("bigint")
+    learnt = F.struct(known_from.alias("_at"), F.coalesce(outcome, F.lit(False)).cast("bigint").alias("_true"), outcome.isNotNull().cast("bigint").alias("_n"))
+    asked = F.struct(at.alias("_at"), none.alias("_true"), none.alias("_n"))
+    events = lambda *kinds: marked.where("_group is not null").select("_group", F.inline(F.array(*kinds))).where("_at is not null")
+    sums = [F.sum("_true").alias("_true"), F.sum("_n").alias("_n")]
+    days = events(learnt, asked).groupBy("_group", F.to_date("_at").alias("_day")).agg(*sums)
+    earlier = running_totals(days, ["_group"], "_day", ["_true", "_n"]).drop("_true", "_n")
+    outcomes = events(learnt).where("_n > 0").groupBy("_group", "_at").agg(*sums)
+    # Outcomes join the rows by time. At equal moments they come after the rows, which do not know them yet.
+    outcomes = outcomes.select("_group", F.col("_at").cast(rows.schema[moment].dataType).alias(moment), "_true", "_n", F.lit(True).alias("_learnt"))
+    both = marked.withColumns({"_true": none, "_n": none, "_learnt": F.lit(False)}).unionByName(outcomes, allowMissingColumns=True).withColumn("_day", F.to_date(at))
+    so_far = Window.partitionBy("_group", "_day").orderBy(at, "_learnt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumns({c: F.sum(c).over(so_far) for c in ("_true", "_n")}).where("not _learnt").join(earlier, ["_group", "_day"], "left")
+    true, count = (F.col(c) + F.coalesce(f"{c}_before", none) for c in ("_true", "_n"))
+    return found.select(*(f"`{c}`" for c in rows.columns), count.alias(names[0]), F.when(count > 0, true / count).alias(names[1]))

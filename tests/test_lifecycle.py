@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rowcheck import assert_same_rows
 
 from scorewright.functions.coefficients import Term
+from scorewright.operators import features
 from scorewright.operators.drift import feature_drift
 from scorewright.operators.evaluation import evaluate_versions, ranking_quality, score_as_of
 from scorewright.operators.models import CoefficientModel, ModelVersion, SavedModelStore
@@ -130,6 +131,27 @@ def test_running_totals_over_many_ranges(spark):
     assert {(r["g"], r["x"]): r["n_before"] for r in got} == {(g, x): sum(m for h, y, m in data if h == g and y < x) for g, x, _ in data}
 
 
+def test_records_hold_what_was_known_at_each_moment(spark, monkeypatch):
+    rng = random.Random(5)
+    start = datetime(2025, 3, 1, 22)
+    moment = lambda: rng.choice([start, start + timedelta(hours=rng.randint(0, 5)), start + timedelta(microseconds=rng.randint(0, 3 * 86400 * 10**6)), None])
+    groups, labels = ["a", "a", "a", "b", None], [True, False, None]
+    data = [(i % 350, rng.choice(groups), moment(), moment(), rng.choice(labels)) for i in range(400)]
+    data += [(400, "c", start, start, None), *data[:40], *[(401, "a", start, start + timedelta(1), True)] * 30]
+    totalled = []
+    monkeypatch.setattr(features, "running_totals", lambda rows, *rest: totalled.append(rows.count()) or running_totals(rows, *rest))
+    frame = spark.createDataFrame(data, "id int, g string, at timestamp_ntz, known timestamp_ntz, y boolean")
+    got = rows(features.known_outcomes(frame, F.col("g"), "at", F.col("known"), F.col("y"), ("n", "share")))
+    want = Counter()
+    for row in data:
+        seen = [y for _, g, _, known, y in data if g == row[1] and None not in (g, known, row[2], y) and known < row[2]]
+        want[(*row, len(seen), sum(seen) / len(seen) if seen else None)] += 1
+    assert got == want
+    # Whatever the number of moments, the totals before a row's day come from one row per group and day.
+    assert totalled == [len({(g, t.date()) for _, g, at, known, _ in data for t in (at, known) if g and t})]
+    assert rows(features.known_outcomes(frame.where("id < 0"), F.col("g"), "at", F.col("known"), F.col("y"), ("n", "share"))) == Counter()
+
+
 def test_ranking_equals_all_pairs(spark):
     rng = random.Random(2)
     data = [(g, rng.choice([0.0, 0.25, 0.5, rng.random()]), rng.random() < p) for g, p in (("a", 0.4), ("b", 0.9), ("none", 0.0)) for _ in range(150)]
