@@ -5,13 +5,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.literals import literal_rows
 from scorewright.operators.models import ModelVersion
-from scorewright.operators.running import running_totals
+from scorewright.operators.running import in_parts, running_totals
 from scorewright.operators.scoring import missing_features
+from scorewright.workspace import kept
 
 
 def usable(versions: Sequence[ModelVersion], columns: Sequence[str]) -> list[ModelVersion]:
@@ -24,16 +25,22 @@ def ranking_quality(scored: DataFrame, groups: Sequence[str], score: str, label:
 
     The area under the ROC curve is exact: over all pairs of a true and a false row, the
     share in which the true one has the higher score, ties counting half. It is null when
-    either kind is missing. Rows are first reduced to one per group and distinct score."""
+    either kind is missing. Rows are first reduced to one per group and distinct score. These
+    are ranked within parts of neighbouring scores; the totals of the parts rank the parts."""
     true = F.count_if(F.col(label))
-    tallies = scored.groupBy(*groups, F.col(score).alias("_s")).agg(true.alias("pos"), (F.count(F.lit(1)) - true).alias("neg"))
-    ranked = running_totals(tallies, groups, "_s", ["neg"])
+    tallies = kept(scored.groupBy(*groups, F.col(score).alias("_s")).agg(true.alias("pos"), (F.count(F.lit(1)) - true).alias("neg")))
     wide = lambda c: c.cast("decimal(19,0)")  # pairs outgrow a bigint
-    wins = F.sum(wide(F.col("pos")) * wide(2 * F.col("neg_before") + F.col("neg")))
+    wins = lambda below: wide(F.col("pos")) * wide(below)  # twice the pairs won, as ties count half
+    lower = F.sum("neg").over(Window.partitionBy(*groups, "_part").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1))
+    squares = F.col("pos") * F.pow(1 - F.col("_s"), F.lit(2)) + F.col("neg") * F.pow(F.col("_s"), F.lit(2))
+    within = in_parts(tallies, "_s", "_part").withColumn("_lower", F.coalesce(lower, F.lit(0)))
+    parts = within.groupBy(*groups, "_part").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.sum(wins(2 * F.col("_lower") + F.col("neg"))).alias("wins"), F.sum(squares).alias("squares"))
+    ranked = running_totals(kept(parts), groups, "_part", ["neg"])
+    won = F.sum(F.col("wins") + wins(2 * F.col("neg_before")))
     pairs = 2 * F.sum("pos").cast("double") * F.sum("neg").cast("double")
-    squares = F.sum(F.col("pos") * F.pow(1 - F.col("_s"), F.lit(2)) + F.col("neg") * F.pow(F.col("_s"), F.lit(2)))
     count = F.sum(F.col("pos") + F.col("neg"))
-    return ranked.groupBy(*groups).agg(count.alias("rows"), F.when(pairs > 0, wins.cast("double") / pairs).alias("auc"), (squares / count).alias("brier_score"))
+    return ranked.groupBy(*groups).agg(count.alias("rows"), F.when(pairs > 0, won.cast("double") / pairs).alias("auc"), (F.sum("squares") / count).alias("brier_score"))
 
 
 def evaluate_versions(rows: DataFrame, outcome: Column, versions: Sequence[ModelVersion], label: str = "1") -> DataFrame:

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.workspace import kept
 
 
+def in_parts(rows: DataFrame, order: str, part: str) -> DataFrame:
+    """The same rows with a number ``part`` that never falls as the double ``order`` rises, in
+    Spark's order: nulls first, NaN last. Parts hold about equally many rows, and there are as
+    many as the session has shuffle partitions, but equal values stay together."""
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = rows.agg(F.percentile_approx(order, [i / count for i in range(1, count)] or [0.5], 10 * count)).first()[0]
+    splits = [-math.inf, *sorted({0.0, *filter(math.isfinite, cuts or [])}), math.inf]
+    found = Bucketizer(splits=splits, inputCol=order, outputCol=part, handleInvalid="keep").transform(rows)
+    return found.withColumn(part, F.when(F.col(order).isNotNull(), F.col(part).cast("int")).otherwise(-1))
+
+
 def running_totals(rows: DataFrame, groups: Sequence[str], order: str, sums: Sequence[str]) -> DataFrame:
     """Each row with ``<sum>_before`` for each of ``sums``: the total over the rows of its group
     that come earlier in ``order``.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from rowcheck import assert_same_rows
 
 from scorewright.functions.coefficients import Term
-from scorewright.operators import features
+from scorewright.operators import evaluation, features
 from scorewright.operators.drift import feature_drift
 from scorewright.operators.evaluation import evaluate_versions, ranking_quality, score_as_of
 from scorewright.operators.models import CoefficientModel, ModelVersion, SavedModelStore
@@ -164,6 +165,25 @@ def test_ranking_equals_all_pairs(spark):
         assert got[g]["rows"] == 150
 
 
+def test_ranking_in_parts_keeps_odd_scores_in_order(spark, monkeypatch):
+    rng = random.Random(3)
+    odd = [None, -math.inf, math.inf, math.nan, 0.0, -0.0, 7.0]
+    data = [(g, rng.choice([rng.choice(odd), 0.25, rng.random(), rng.random() / 1e6]), rng.random() < 0.5) for g in "ab" for _ in range(300)]
+    data += [("one", 0.5, True), ("one", 0.5, False), (None, 0.5, True)]
+    totalled = []
+    monkeypatch.setattr(evaluation, "running_totals", lambda rows, *rest: totalled.append(rows.count()) or running_totals(rows, *rest))
+    got = {r["g"]: r for r in ranking_quality(spark.createDataFrame(data, "g string, s double, y boolean"), ["g"], "s", "y").collect()}
+    place = lambda s: (0, 0) if s is None else (2, 0) if math.isnan(s) else (1, s)
+    assert set(got) == {"a", "b", "one"}
+    for g in got:
+        true, false = ([place(s) for h, s, y in data if h == g and y is want] for want in (True, False))
+        pairs = [1.0 if t > f else 0.5 if t == f else 0.0 for t in true for f in false]
+        assert (got[g]["rows"], got[g]["auc"]) == (len(true) + len(false), pytest.approx(sum(pairs) / len(pairs)))
+    # Totals across tasks come from a few parts of each group, not from every score.
+    distinct = len({(g, place(s)) for g, s, _ in data})
+    assert len(totalled) == 1 and totalled[0] < distinct / 5
+
+
 def version(day: int, name: str, feature: str, weight: float) -> ModelVersion:
     return ModelVersion(datetime(2025, 1, day), name, CoefficientModel.from_terms([Term("1", feature, None, weight, 0.5)]))
 
